@@ -438,3 +438,27 @@ def approx_sale_quantiles(ledger: DataFrame, accuracy: int = 10000) -> DataFrame
         "n",
         *[F.col("q")[i].cast("bigint").alias(name) for i, name in enumerate(["p25", "p50", "p75", "p99"])],
     )
+
+
+def cash_at(probes: DataFrame, ledger: DataFrame, date_col: str = "as_of_date") -> DataFrame:
+    """As-of join for the one cash account: ledger cash as of each probe's date, 0.00 without history.
+
+    Daily cash changes and distinct probe dates are merged and summed in date
+    order; the merged table has one row per calendar day at most.
+    """
+    m = movements(ledger)
+    daily = m.groupBy(F.col("txn_date").alias("day")).agg(F.sum("cash_delta").alias("delta")).withColumn(
+        "is_probe", F.lit(0)
+    )
+    keys = probes.select(F.col(date_col).alias("day")).filter(F.col("day").isNotNull()).distinct()
+    merged = daily.unionByName(keys.select("day", F.lit(0).cast(BIG_MONEY).alias("delta"), F.lit(1).alias("is_probe")))
+    w = Window.orderBy("day", "is_probe").rowsBetween(Window.unboundedPreceding, 0)
+    levels = (
+        merged.select("day", "is_probe", F.sum("delta").over(w).alias("cash"))
+        .filter(F.col("is_probe") == 1)
+        .select(F.col("day").alias("_c_day"), "cash")
+    )
+    out = probes.join(levels, probes[date_col] == levels["_c_day"], "left").drop("_c_day")
+    return out.withColumn(
+        "cash", F.when(F.col(date_col).isNotNull(), F.coalesce(F.col("cash"), F.lit(0))).cast(MONEY)
+    )
