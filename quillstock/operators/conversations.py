@@ -178,7 +178,7 @@ def decision_model(negotiations: DataFrame, turns: DataFrame, holdout_mod: int =
     return scored.select(
         "conv_id",
         "turn",
-        F.element_at(F.array(*[F.lit(d) for d in DECISIONS]), F.col("prediction").cast("int") + 1).alias("predicted"),
+        F.try_element_at(F.array(*[F.lit(d) for d in DECISIONS]), F.col("prediction").cast("int") + 1).alias("predicted"),
         prob(0).alias("p_accept"),
         prob(1).alias("p_counter"),
         prob(2).alias("p_walk"),

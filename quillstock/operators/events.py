@@ -141,7 +141,7 @@ def activity_feed(events: DataFrame, n: int = 250, width: int = 90, names=None)
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "seq",
         "pos",
-        F.coalesce(F.element_at(lookup, F.col("agent")), F.col("agent"), F.lit("system")).alias("who"),
+        F.coalesce(F.try_element_at(lookup, F.col("agent")), F.col("agent"), F.lit("system")).alias("who"),
         F.when(F.col("state") == "tool_use", F.col("tool_name")).otherwise(F.col("state")).alias("what"),
         humanize(F.col("content"), width).alias("snippet"),
     )
@@ -233,7 +233,9 @@ def ingest_transcripts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     t = strip(F.col("line"))
     nonblank = lines.filter(t != "")
-    parsed = nonblank.withColumn("_ok", t.startswith("{") & F.try_parse_json(t).isNotNull())
+    parsed = nonblank.withColumn(
+        "_ok", t.startswith("{") & F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
+    )
     quarantine = parsed.filter(~F.col("_ok")).select("log_name", "line_no", "line")
     prev = lines.select(
         F.col("log_name").alias("_pl"), (F.col("line_no") + 1).alias("_pn"), F.col("line").alias("_prev")

@@ -33,7 +33,9 @@ def parse_attempts(outputs: DataFrame) -> DataFrame:
     span = _result_span(F.col("text"))
     v = F.try_parse_json(span)
     items = _items(v)
-    ok = items.isNotNull() & span.startswith("{")
+    # The JSON reader stops after the first value; inside brackets, anything after it is an error.
+    single = F.try_parse_json(F.concat(F.lit("["), span, F.lit("]"))).isNotNull()
+    ok = items.isNotNull() & span.startswith("{") & single
     return outputs.select(
         "request_id",
         "attempt",
@@ -135,11 +137,11 @@ def strip_scaffolding_text(text: F.Column) -> F.Column:
     sections = F.arrays_zip(titles.alias("title"), bodies.alias("body"))
 
     def first_title(cond):
-        return F.element_at(F.filter(titles, cond), 1)
+        return F.try_element_at(F.filter(titles, cond), F.lit(1))
 
     def last_body(title):
         matching = F.filter(sections, lambda s: s["title"] == title)
-        return F.when(F.size(matching) > 0, F.element_at(matching, -1)["body"])
+        return F.when(F.size(matching) > 0, F.try_element_at(matching, F.lit(-1))["body"])
 
     chosen = F.coalesce(
         first_title(lambda t: F.lower(t).contains("detailed version")),
@@ -212,7 +214,7 @@ EVENT_FIELDS = (
 def valid_event_lines(lines: DataFrame) -> DataFrame:
     """Raw log lines that are non-blank and parse as one JSON object, with their fields."""
     t = strip(F.col("line"))
-    ok = (t != "") & t.startswith("{") & F.try_parse_json(t).isNotNull()
+    ok = (t != "") & t.startswith("{") & F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
     return lines.filter(ok).withColumn("ev", F.from_json(F.col("line"), EVENT_FIELDS))
 
 
@@ -258,7 +260,7 @@ def render_reply(result: F.Column) -> F.Column:
         date = field(x, "delivery_date")
         reason = F.lower(F.coalesce(field(x, "reason"), F.lit("")))
         phrase = F.coalesce(
-            F.element_at(F.create_map(*[F.lit(p) for kv in REASON_PHRASES.items() for p in kv]), reason),
+            F.try_element_at(F.create_map(*[F.lit(p) for kv in REASON_PHRASES.items() for p in kv]), reason),
             F.lit(GENERIC_REASON),
         )
         show_discount = discount.isNotNull() & ~F.lower(strip(discount)).isin("none", "null", "n/a", "")
