@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillstock.operators.prefix import running_totals
+from quillstock.operators.prefix import prior_max, running_totals
 from quillstock.operators.replies import humanize, strip, valid_event_lines
 
 EVENT = "struct<state:string,content:string,tool_name:string>"
@@ -188,11 +188,12 @@ def tool_usage(steps: DataFrame) -> DataFrame:
     )
 
 
-def out_of_order_steps(steps: DataFrame) -> DataFrame:
+def out_of_order_steps(steps: DataFrame, bucket_width: int = 4096) -> DataFrame:
     """Steps stamped earlier than a step logged before them in the same session."""
-    w = Window.partitionBy("session_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    s = steps.select("seq", "session_id", "agent", "ts", F.max("ts").over(w).alias("prior_max"))
-    late = s.filter(F.col("ts") < F.col("prior_max"))
+    s = prior_max(
+        steps.select("seq", "session_id", "agent", "ts"), "session_id", "seq", "ts", F.expr(f"seq div {bucket_width}")
+    )
+    late = s.filter(F.col("ts") < F.col("prior_max")).select("seq", "session_id", "agent", "ts", "prior_max")
     return late.withColumn(
         "behind_ms", F.floor((F.unix_micros("prior_max") - F.unix_micros("ts")) / F.lit(1000)).cast("bigint")
     )

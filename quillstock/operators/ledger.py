@@ -88,18 +88,25 @@ def daily_item_deltas(ledger: DataFrame, as_of=None) -> DataFrame:
     return m.groupBy("item_name", F.col("txn_date").alias("day")).agg(F.sum("unit_delta").alias("delta"))
 
 
-def stock_at(probes: DataFrame, ledger: DataFrame, item_col: str = "item_name", date_col: str = "as_of_date") -> DataFrame:
+def stock_at(
+    probes: DataFrame,
+    ledger: DataFrame | None,
+    item_col: str = "item_name",
+    date_col: str = "as_of_date",
+    deltas: DataFrame | None = None,
+) -> DataFrame:
     """As-of join: net stock of each probe's item as of its date, 0 without history.
 
     Distinct probe keys are merged with daily deltas and summed per item in
     date order; rows per item are bounded by the number of distinct days, so a
     hot item with many probes does not grow its window. Returns the probes with
-    a ``stock`` column.
+    a ``stock`` column. ``deltas`` may hold :func:`daily_item_deltas` computed
+    once for many lookups.
     """
     keys = probes.select(F.col(item_col).alias("item_name"), F.col(date_col).alias("day")).filter(
         F.col("day").isNotNull()
     ).distinct()
-    deltas = daily_item_deltas(ledger).withColumn("is_probe", F.lit(0))
+    deltas = (daily_item_deltas(ledger) if deltas is None else deltas).withColumn("is_probe", F.lit(0))
     merged = deltas.unionByName(keys.select("item_name", "day", F.lit(0).cast("bigint").alias("delta"), F.lit(1).alias("is_probe")))
     w = Window.partitionBy("item_name").orderBy("day", "is_probe").rowsBetween(Window.unboundedPreceding, 0)
     levels = (

@@ -46,3 +46,21 @@ def running_totals(
         out = out.withColumn(f"{out_prefix}{v}", F.col(f"_c_{v}") + F.col(f"_b_{v}") + F.col(f"_r_{v}"))
     drop = [b] + [f"_{k}_{v}" for k in "cbr" for v in values]
     return out.drop(*drop)
+
+
+def prior_max(df: DataFrame, group: str, order: str, value: str, bucket: Column, out: str = "prior_max") -> DataFrame:
+    """Add ``out``: the greatest ``value`` among earlier rows (by ``order``) of the same ``group``.
+
+    Rows of a group are cut into buckets of the order; each bucket's maximum is
+    computed on a small aggregate, so one very large group is still spread over
+    many tasks.
+    """
+    b = "_bucket"
+    base = df.withColumn(b, bucket)
+    tops = base.groupBy(group, b).agg(F.max(value).alias("_top"))
+    w_bucket = Window.partitionBy(group).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    tops = tops.select(group, b, F.max("_top").over(w_bucket).alias("_before"))
+    w_row = Window.partitionBy(group, b).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = base.withColumn("_inside", F.max(value).over(w_row))
+    joined = rows.join(tops, [group, b], "left")
+    return joined.withColumn(out, F.greatest(F.col("_inside"), F.col("_before"))).drop(b, "_inside", "_before")

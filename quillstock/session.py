@@ -9,9 +9,17 @@ from pyspark.sql import SparkSession
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "quillstock", driver_memory: str = "8g"
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "quillstock",
+    driver_memory: str = "8g",
+    checkpoint_dir: str | None = None,
 ) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE, no UI."""
+    """A session configured the way the jobs expect: UTC, AQE, no UI.
+
+    ``checkpoint_dir`` names the shared folder for checkpoints and stored
+    tables when the cluster does not already name one.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
@@ -25,6 +33,8 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -36,18 +46,20 @@ def shared_dir(spark: SparkSession) -> str:
     The cluster names it in ``spark.checkpoint.dir``. Only a local session
     without that setting gets a fresh folder of its own.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="quillstock-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, label: str) -> str:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quillstock.operators.admission import fulfil_detail, sales_rows
+from quillstock.operators.ledger import daily_item_deltas
+from quillstock.session import shared_dir
 from quillstock.streaming.sinks import BatchSink
 
 ORDER_LINE_SCHEMA = (
@@ -26,7 +28,7 @@ OUTCOME_SCHEMA = (
 CARRY_SCHEMA = "item_name string, used bigint"
 
 
-def admit_batch(sink: BatchSink, catalog: DataFrame, ledger: DataFrame):
+def admit_batch(sink: BatchSink, catalog: DataFrame, ledger: DataFrame, deltas: DataFrame):
     """The ``foreachBatch`` function deciding one micro-batch of order lines."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -36,7 +38,7 @@ def admit_batch(sink: BatchSink, catalog: DataFrame, ledger: DataFrame):
         decided = sink.read("outcomes", OUTCOME_SCHEMA).select("seq")
         lines = batch.dropDuplicates(["seq"]).join(decided, "seq", "left_anti")
         carried = sink.read("carry", CARRY_SCHEMA).groupBy("item_name").agg(F.sum("used").alias("used"))
-        detail = fulfil_detail(lines, catalog, ledger, order=("seq",), carried=carried)
+        detail = fulfil_detail(lines, catalog, ledger, order=("seq",), carried=carried, deltas=deltas)
         outcomes = detail.select(
             "seq", "request_id", "item_name", "quantity", "as_of_date", "status", "reason", "total"
         )
@@ -64,9 +66,12 @@ def start_fulfilment(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     sink = BatchSink(spark, sink_root)
+    shared_dir(spark)
+    # The committed ledger does not change during the run: aggregate it once, not per micro-batch.
+    deltas = daily_item_deltas(ledger).checkpoint()
     return (
         reader.parquet(source)
-        .writeStream.foreachBatch(admit_batch(sink, catalog, ledger))
+        .writeStream.foreachBatch(admit_batch(sink, catalog, ledger, deltas))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
