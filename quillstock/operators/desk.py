@@ -11,7 +11,7 @@ from quillstock.operators.conversations import negotiation_outcomes, render_conv
 from quillstock.operators.replies import FALLBACK_REPLY, redact, render_reply
 from quillstock.operators.requests import effective_dates, first_per_key
 from quillstock.functions.text import norm_key
-from quillstock.session import shared_dir
+from quillstock.session import materialize
 
 
 def with_bookings(ledger: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -33,11 +33,10 @@ def process_requests(
     purchases. Each request gets its nested order result, a customer reply
     built from it (internal terms removed), and cash and stock value after it.
     """
-    shared_dir(requests.sparkSession)
     restocks = A.restock_detail(order_lines, catalog, ledger)
     after_restocks = with_bookings(ledger, A.purchase_rows(restocks))
     # Outcomes and bookings both read the admission result: keep it in the shared folder, once.
-    detail = A.fulfil_detail(order_lines, catalog, after_restocks).checkpoint()
+    detail = materialize(A.fulfil_detail(order_lines, catalog, after_restocks), "order-detail")
     booked = with_bookings(after_restocks, A.sales_rows(detail))
     outcomes = A.outcomes_from_detail(detail)
     replies = outcomes.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -71,3 +71,17 @@ def run_folder(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet to a new folder in the shared folder, then read back.
+
+    Cuts lineage where a plan would otherwise recompute an expensive input for
+    each of its readers. Unlike ``checkpoint()``, the rows are computed by one
+    job, and the read-back carries file sizes that adaptive execution uses to
+    choose join strategies.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, label)
+    df.write.mode("errorifexists").parquet(f"{path}/rows")
+    return spark.read.parquet(f"{path}/rows")

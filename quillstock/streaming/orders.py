@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quillstock.operators.admission import fulfil_detail, sales_rows
 from quillstock.operators.ledger import daily_item_deltas
-from quillstock.session import shared_dir
+from quillstock.session import materialize
 from quillstock.streaming.sinks import BatchSink
 
 ORDER_LINE_SCHEMA = (
@@ -66,9 +66,8 @@ def start_fulfilment(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     sink = BatchSink(spark, sink_root)
-    shared_dir(spark)
     # The committed ledger does not change during the run: aggregate it once, not per micro-batch.
-    deltas = daily_item_deltas(ledger).checkpoint()
+    deltas = materialize(daily_item_deltas(ledger), "stock-deltas")
     return (
         reader.parquet(source)
         .writeStream.foreachBatch(admit_batch(sink, catalog, ledger, deltas))
