@@ -406,20 +406,18 @@ def late_ledger_report(ledger: DataFrame) -> DataFrame:
 def sample_inventory(catalog: DataFrame, coverage: float = 0.4, seed: int = 137) -> DataFrame:
     """A repeatable sample of exactly floor(N × coverage) catalog items with opening stock and minimum.
 
-    Items are ranked by a seeded hash of their name; levels come from further
-    seeded hashes, opening stock in [200, 800) and minimum in [50, 150). The
-    catalog is a dimension, so ranking it in one window is bounded.
+    Items are ranked by a seeded hash of their name (ties by name); levels come
+    from further seeded hashes, opening stock in [200, 800) and minimum in
+    [50, 150). The rank is a two-level prefix count over ranges of the hash,
+    so no single task sees the whole catalog.
     """
     h = F.xxhash64(F.lit(seed), F.col("item_name"))
-    w = Window.orderBy(h, "item_name")
-    ranked = catalog.select(
-        "item_name",
-        "category",
-        "unit_price",
-        F.row_number().over(w).alias("_rank"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"),
+    keyed = catalog.select(
+        "item_name", "category", "unit_price", h.alias("_h"), F.floor(h / F.lit(2.0**52)).alias("_range"),
+        F.lit(1).cast("bigint").alias("_one"),
     )
-    keep = F.col("_rank") <= F.floor(F.col("_n") * F.lit(coverage))
+    ranked = running_totals(keyed, "_range", ["_h", "item_name"], F.floor(F.col("_h") / F.lit(2.0**40)), ["_one"])
+    keep = F.col("cum__one") <= F.lit(int(catalog.count() * coverage))
     return ranked.filter(keep).select(
         "item_name",
         "category",

@@ -68,3 +68,10 @@ def test_negotiation_outcomes_by_hand(spark):
     assert (got[4]["outcome"], got[4]["rounds_used"]) == ("open", 1)
     assert (got[5]["outcome"], got[5]["rounds_used"], got[5]["final_company_message"]) == ("walked", 1, "A")
     assert (got[6]["outcome"], got[6]["rounds_used"], got[6]["final_company_message"]) == ("open", 0, None)
+
+
+def test_similar_quotes_ships_terms_in_chunks(spark, data_root, monkeypatch):
+    from quillstock.operators import quotes
+
+    monkeypatch.setattr(quotes, "MAX_BROADCAST_TERMS", 2)
+    assert_same(requests.similar_quotes(spark, data_root), data_root, requests.SIMILAR_QUOTES_SQL)
