@@ -45,6 +45,12 @@ def movements(ledger: DataFrame, as_of=None, extra: tuple[str, ...] = ()) -> Dat
     cross it.
     """
     cols = ["entry_id", "item_name", "transaction_type", "units", "price", *extra]
+    if as_of is not None and not isinstance(as_of, F.Column):
+        day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+        after = dt.date(day.year, day.month, day.day) + dt.timedelta(days=1)
+        # Text starting with a valid yyyy-MM-dd sorts like its date, so this keeps every
+        # movement up to ``as_of`` and lets the scan skip row groups by their statistics.
+        ledger = ledger.filter(F.col("transaction_date") < F.lit(after.isoformat()))
     m = ledger.select(*cols, iso_date("transaction_date").alias("txn_date")).filter(F.col("txn_date").isNotNull())
     if as_of is not None:
         m = m.filter(F.col("txn_date") <= _date(as_of))
