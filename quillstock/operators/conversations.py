@@ -8,10 +8,11 @@ rounds ends the talk; that many COUNTERs end it without agreement.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillstock.functions.text import norm_key
+from quillstock.operators.prefix import prior_max, prior_sums_by_key
 
 DECISION_TAG = r"(?i)DECISION:\s*(ACCEPT|COUNTER|WALK)"
 DECISIONS = ("ACCEPT", "COUNTER", "WALK")
@@ -35,14 +36,22 @@ def tag_decisions(turns: DataFrame) -> DataFrame:
     return c.select("conv_id", "turn", F.coalesce(d, F.lit("COUNTER")).alias("decision"), d.isNotNull().alias("tagged"))
 
 
+# Turn-number span of the buckets that spread one long negotiation over many tasks.
+TURN_BUCKET = 4096
+
+
 def _rounds(turns: DataFrame) -> DataFrame:
-    """Customer turns numbered: 0 for the opening, then rounds 1, 2, ..."""
-    c = distinct_turns(turns).filter(F.col("role") == "customer")
-    w = Window.partitionBy("conv_id").orderBy("turn")
-    return c.select(
+    """Customer turns numbered: 0 for the opening, then rounds 1, 2, ...
+
+    A turn's round is the count of earlier customer turns of its negotiation,
+    a two-level prefix count, so one very long negotiation is not one task.
+    """
+    c = distinct_turns(turns).filter(F.col("role") == "customer").withColumn("_one", F.lit(1).cast("bigint"))
+    numbered = prior_sums_by_key(c, "conv_id", ["turn"], "_one", TURN_BUCKET, "round")
+    return numbered.select(
         "conv_id",
         "turn",
-        (F.row_number().over(w) - 1).alias("round"),
+        "round",
         F.coalesce(decision_of(F.col("text")), F.lit("COUNTER")).alias("decision"),
     )
 
@@ -120,14 +129,13 @@ def persona_outcomes(negotiations: DataFrame, turns: DataFrame, max_rounds: int
 def decision_examples(negotiations: DataFrame, turns: DataFrame) -> DataFrame:
     """Tagged customer rounds with persona fields and the company message just before each."""
     t = distinct_turns(turns)
-    w = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-    prev = t.select(
-        "conv_id",
-        "turn",
-        "role",
-        "text",
-        F.last(F.when(F.col("role") == "company", F.col("text")), ignorenulls=True).over(w).alias("company_text"),
-    )
+    # The company message before a turn is the latest earlier company turn: the greatest
+    # (turn, text) among earlier company turns, found per bucket of turns.
+    company = F.when(F.col("role") == "company", F.struct("turn", "text"))
+    prev = prior_max(
+        t.withColumn("_company", company), "conv_id", "turn", "_company",
+        F.floor(F.col("turn") / F.lit(TURN_BUCKET)), "_prior_company",
+    ).withColumn("company_text", F.col("_prior_company.text"))
     r = _rounds(turns).filter(F.col("round") >= 1)
     tagged = r.join(prev.select("conv_id", "turn", "text", "company_text"), ["conv_id", "turn"]).filter(
         decision_of(F.col("text")).isNotNull()

@@ -69,20 +69,21 @@ def prior_max(df: DataFrame, group: str, order: str, value: str, bucket: Column,
 def prior_sums_by_key(df: DataFrame, key: str, order: Sequence[str], value: str, bucket_width: int, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over earlier rows of the same ``key``, in ``order``.
 
-    ``order`` ends with ``seq``, a dense whole number unique per row. Rows of a
-    key are cut into buckets of the order's leading columns and ``seq`` div
-    ``bucket_width``; a window runs inside each bucket and another over the
-    small table of bucket totals, so one very large key is spread over many
-    tasks.
+    The last column of ``order`` is a dense whole number unique per row within
+    a key (a sequence or turn number). Rows of a key are cut into buckets of
+    the order's leading columns and that number div ``bucket_width``; a window
+    runs inside each bucket and another over the small table of bucket totals,
+    so one very large key is spread over many tasks.
     """
-    if not order or order[-1] != "seq":
-        raise ValueError("order must end with seq")
+    if not order:
+        raise ValueError("order needs at least one column")
+    fine = order[-1]
     buckets = [*order[:-1], "_bucket"]
-    base = df.withColumn("_bucket", F.floor(F.col("seq") / F.lit(bucket_width)))
+    base = df.withColumn("_bucket", F.floor(F.col(fine) / F.lit(bucket_width)))
     totals = base.groupBy(key, *buckets).agg(F.sum(value).alias("_total"))
     w_bucket = Window.partitionBy(key).orderBy(*buckets).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(key, *buckets, F.coalesce(F.sum("_total").over(w_bucket), F.lit(0)).alias("_before"))
-    w_row = Window.partitionBy(key, *buckets).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    w_row = Window.partitionBy(key, *buckets).orderBy(fine).rowsBetween(Window.unboundedPreceding, -1)
     rows = base.withColumn("_inside", F.coalesce(F.sum(value).over(w_row), F.lit(0)))
     joined = rows.join(totals, [key, *buckets], "left")
     return joined.withColumn(out, (F.col("_before") + F.col("_inside")).cast("bigint")).drop(
