@@ -124,7 +124,10 @@ def render_summaries(
     """A readable one-line summary for every stock, snapshot, restock, history, quote, sale, delivery and finance result."""
     from quillstock.operators.pricing import delivery_estimates, price_lines
 
-    money = lambda c: F.concat(F.lit("$"), F.format_number(c, 2))
+
+    def money(c):
+        return F.concat(F.lit("$"), F.format_number(c, 2))
+
     stock = L.reorder_status(ledger, catalog, stock_levels, as_of).select(
         F.lit("stock").alias("kind"), F.col("item_name").alias("key"),
         F.format_string("%s: %d units in stock (minimum %d)%s", "item_name", "stock", "min_stock_level",

@@ -36,7 +36,10 @@ def test_search_terms_with_wildcards_and_backslash(spark):
         "request_id long, total_amount double, quote_explanation string",
     )
     reqs = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "request_id long, request_text string")
-    hits = lambda terms: [r["request_id"] for r in search_quotes(quotes, reqs, terms).orderBy("rank").collect()]
+
+    def hits(terms):
+        return [r["request_id"] for r in search_quotes(quotes, reqs, terms).orderBy("rank").collect()]
+
     assert hits(["%"]) == [1, 2, 3]
     assert hits(["a\\b"]) == [2]
     assert hits(["COPIER"]) == [1, 2, 3]
