@@ -207,6 +207,8 @@ def quote_estimator(past_quotes: DataFrame, requests: DataFrame, holdout_mod: in
             F.log1p(F.col("total_amount").cast("double")).alias("label"),
         )
     )
+    # Every pipeline stage fits on, and scoring reads, the same rows: build them once.
+    data = materialize(data, "quote-features")
     held = (F.col("request_id") % holdout_mod) == 0
     meta = ["job_type", "order_size", "event_type"]
     stages = [
