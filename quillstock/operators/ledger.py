@@ -54,7 +54,9 @@ def movements(ledger: DataFrame, as_of=None, extra: tuple[str, ...] = ()) -> Dat
     m = ledger.select(*cols, iso_date("transaction_date").alias("txn_date")).filter(F.col("txn_date").isNotNull())
     if as_of is not None:
         m = m.filter(F.col("txn_date") <= _date(as_of))
-    m = m.dropDuplicates(["entry_id"])
+    # Rows sharing an entry_id are whole copies, so a distinct over the projected columns
+    # leaves one per movement; it runs as a hash aggregate with a map-side combine.
+    m = m.distinct()
     t = F.col("transaction_type")
     units = F.coalesce(F.col("units"), F.lit(0))
     return m.select(

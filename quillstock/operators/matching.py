@@ -136,8 +136,12 @@ def match_texts(texts: DataFrame, catalog: DataFrame, stop_tokens=GENERIC_TOKENS
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
-    """One row per ``seq``: resent copies of a line are identical and count once."""
-    return order_lines.dropDuplicates(["seq"])
+    """One row per ``seq``: resent copies of a line are identical and count once.
+
+    As copies are whole, a distinct over all columns suffices, and it runs as a
+    hash aggregate with a map-side combine.
+    """
+    return order_lines.distinct()
 
 
 def resolve_lines(lines: DataFrame, catalog: DataFrame, stop_tokens=GENERIC_TOKENS) -> DataFrame:
