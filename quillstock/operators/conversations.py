@@ -19,8 +19,8 @@ DECISIONS = ("ACCEPT", "COUNTER", "WALK")
 
 
 def distinct_turns(turns: DataFrame) -> DataFrame:
-    """One row per (conv_id, turn): resent copies are identical."""
-    return turns.dropDuplicates(["conv_id", "turn"])
+    """One row per (conv_id, turn): resent copies are identical, so a hash distinct suffices."""
+    return turns.distinct()
 
 
 def decision_of(text: F.Column) -> F.Column:
