@@ -199,13 +199,14 @@ def packed(*ids: int) -> bytes:
     return array("I", ids).tobytes()
 
 
-#: Python also splits at these four, which are not white space to the split pattern.
-_NOT_SPACE = regex.compile("[\x1c-\x1f]")
 _SPACE = regex.compile(r"\s+")
 
 
 def split_at_space(text: str) -> list[str]:
-    return [part for part in _SPACE.split(text) if part] if _NOT_SPACE.search(text) else text.split()
+    """The stretches of a text between white space."""
+    if any(sign in text for sign in "\x1c\x1d\x1e\x1f"):  # white space to Python, but not to the split pattern
+        return [part for part in _SPACE.split(text) if part]
+    return text.split()
 
 
 def gather(table: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> np.ndarray:

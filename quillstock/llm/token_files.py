@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quillstock.llm.bpe import KNOWN_AT_ONCE, split_at_space, vocabulary_path
+from quillstock.llm.bpe import KNOWN_AT_ONCE, WORD_END, split_at_space, vocabulary_path
 from quillstock.session import run_folder
 from quillstock.sources.tables import read_table
 
@@ -99,8 +99,10 @@ def unpack(words: np.ndarray, word_offsets: np.ndarray, n_tokens: np.ndarray) ->
     return ids
 
 
-#: Cuts a stretch after its letters; no word, accent or contraction of a vocabulary spans such a cut.
-_PIECE = regex.compile(r"[^\p{L}\p{M}]*[\p{L}\p{M}]+|[^\p{L}\p{M}]+")
+#: Cuts a stretch after its letters, where no word or contraction of a vocabulary goes on.
+_PIECE = regex.compile(r"\P{L}*\p{L}+|\P{L}+")
+#: Accents apart from their letters, or that lower case sets apart, may join the signs after them.
+_ACCENT = regex.compile(r"[\p{M}İ]")
 
 
 class ChunkEncoder:
@@ -116,9 +118,23 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.chunks: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
+    def _is_whole(self, chunk: str) -> bool:
+        return any(token in chunk for token in self.special) or not chunk.isascii() and _ACCENT.search(chunk) is not None
+
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Encode words in one go and cut the ids after each token that ends a word."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(words):
+            data = ids.tobytes()
+            yield from ((word, data[4 * a : 4 * b]) for word, a, b in zip(words, [0, *ends.tolist()], ends.tolist(), strict=False))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         rows = [split_at_space(text or "") for text in texts]
@@ -126,12 +142,14 @@ class ChunkEncoder:
             if len(known) > KNOWN_AT_ONCE:
                 known.clear()
         new = list(set(chain.from_iterable(rows)).difference(self.chunks))
-        cut = [[chunk] if chunk.isalpha() or any(x in chunk for x in self.special) else _PIECE.findall(chunk) for chunk in new]
+        cut = [[chunk] if chunk.isalpha() or self._is_whole(chunk) else _PIECE.findall(chunk) for chunk in new]
         pieces = list(set(chain.from_iterable(cut)).difference(self.pieces))
-        for at in range(0, len(pieces), 4096):
-            part = pieces[at : at + 4096]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.pieces.update((piece, array("I", x.ids).tobytes()) for piece, x in zip(part, found, strict=True))
+        words = [piece for piece in pieces if piece.isalpha() and "İ" not in piece]  # whose lower case has an accent apart
+        for at in range(0, len(words), 256):
+            self.pieces.update(self._encode_words(words[at : at + 256]))
+        rest = [piece for piece in pieces if piece not in self.pieces]
+        found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        self.pieces.update((piece, array("I", x.ids).tobytes()) for piece, x in zip(rest, found, strict=True))
         piece = self.pieces.__getitem__
         self.chunks.update((chunk, b"".join(map(piece, parts))) for chunk, parts in zip(new, cut, strict=True))
         return [b"".join(map(self.chunks.__getitem__, row)) for row in rows]
