@@ -28,7 +28,7 @@ LENGTH = 100
 GRAM = 32
 SPAN = LENGTH - GRAM + 1
 """Stretches of ``GRAM`` bytes in a window."""
-BUFFER = 1 << 20
+BUFFER = 1 << 19
 GROUP_RUNS = 4096
 """Runs whose suffixes are ordered together."""
 CROWDED = 50_000
@@ -70,12 +70,13 @@ def lowest_in_window(values: np.ndarray) -> np.ndarray:
     return np.minimum(values[: len(values) - (SPAN - width)], values[SPAN - width :])
 
 
-def runs(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
+def runs(data: np.ndarray, ends: np.ndarray, contents: bool = True) -> dict[str, np.ndarray]:
     """The runs of windows with one anchor in several texts that follow one another in ``data``.
 
     ``text`` is the number of a run's text, ``start`` its place there, ``windows``
     their number, ``anchor`` and ``content`` hashes, and ``inner`` tells whether
     the anchor occurs in it more than once, so that it may repeat itself.
+    Without ``contents``, that hash is 0.
     """
     names = ("text", "start", "windows", "anchor", "content", "inner")
     if len(data) < LENGTH:
@@ -94,9 +95,6 @@ def runs(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     first = np.flatnonzero(new)
     last = np.concatenate((first[1:], [len(lowest)])) - 1
     first, last = first[fits[first]], last[fits[first]]
-    size = 1 << int(len(data)).bit_length()
-    powers, inverse = _powers(size)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(grams * powers[: len(grams)])))
     anchor = lowest[first]
     span = np.arange(SPAN)
     inner = np.zeros(len(first), bool)
@@ -106,7 +104,11 @@ def runs(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
         same = a[:, 0] + a_is.argmax(axis=1) == b[:, 0] + b_is.argmax(axis=1)
         inner[at : at + 8192] = (a_is.sum(axis=1) > 1) | (b_is.sum(axis=1) > 1) | ~same
     text = np.searchsorted(ends, first, "right")
-    content = (sums[last + SPAN] - sums[first]) * inverse[first]
+    content = np.zeros(len(first), np.uint64)
+    if contents:
+        powers, inverse = _powers(1 << int(len(data)).bit_length())
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(grams * powers[: len(grams)])))
+        content = (sums[last + SPAN] - sums[first]) * inverse[first]
     values = (text, first - starts[text], last - first + 1, anchor.view(np.int64), content.view(np.int64), inner)
     return dict(zip(names, values, strict=True))
 
@@ -142,7 +144,7 @@ def _versions(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.hash("text").alias("version"), "text")
 
 
-def _runs(docs: DataFrame) -> DataFrame:
+def _runs(docs: DataFrame, contents: bool = True) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [(text or "").encode("utf-8", "surrogatepass") for text in batch.column("text").to_pylist()]
@@ -151,7 +153,7 @@ def _runs(docs: DataFrame) -> DataFrame:
             for a, b in zip([0, *cuts], [*cuts, len(texts)], strict=True):
                 if a == b:
                     continue
-                found = runs(np.frombuffer(b"".join(texts[a:b]), np.uint8), np.cumsum([len(text) for text in texts[a:b]]))
+                found = runs(np.frombuffer(b"".join(texts[a:b]), np.uint8), np.cumsum([len(text) for text in texts[a:b]]), contents)
                 text = pa.array(found.pop("text") + a)
                 columns = {name: batch.column(name).take(text) for name in _PLACE}
                 kinds = {"start": pa.int32(), "windows": pa.int32(), "anchor": pa.int64(), "content": pa.int64(), "inner": pa.bool_()}
@@ -221,9 +223,8 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     in id and text are one document; different texts with one id are in the
     order of their hashes.
     """
-    found = _runs(docs)
-    shared = found.groupBy("anchor").agg(F.count("*").alias("_n"), F.max("inner").alias("_inner")).where("_n > 1 or _inner").select("anchor")
-    found = materialize(found.join(shared, "anchor"), "runs")
+    shared = _runs(docs, contents=False).groupBy("anchor").agg(F.count("*").alias("_n"), F.max("inner").alias("_inner")).where("_n > 1 or _inner").select("anchor")
+    found = materialize(_runs(docs).join(shared, "anchor"), "runs")
     distinct = found.groupBy("anchor", "content", "windows").agg(
         F.min(F.struct(*_PLACE, "start")).alias("first"), F.max("inner").alias("inner")
     )
@@ -247,24 +248,21 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for packed, found_runs, lone_runs, firsts in zip(*(batch.column(c) for c in ("packed", "runs", "lone", "first")), strict=True):
-                data = np.frombuffer(unpack(packed.as_py()), np.uint8)
-                gone = np.zeros(len(data) + 1, np.int32)
-                if found_runs.is_valid:
-                    start, count = (found_runs.values.field(i).to_numpy() for i in (0, 1))
-                    repeated = np.zeros(len(data) + 1, np.int32)
-                    np.add.at(repeated, start, 1)
-                    np.add.at(repeated, start + count, -1)
-                    repeated = np.cumsum(repeated) > 0
-                    kept = np.isin(start, lone_runs.values.to_numpy())
-                    for a, n in zip(start[kept], count[kept], strict=True):
-                        repeated[a : a + n] = False
-                    repeated[firsts.values.to_numpy()] = False
-                    at = np.flatnonzero(repeated)
-                    np.add.at(gone, at, 1)
-                    np.add.at(gone, at + LENGTH, -1)
-                removed = np.cumsum(gone) > 0
-                edges = np.flatnonzero(np.diff(removed.astype(np.int8), prepend=0)).reshape(-1, 2)
-                rows.append((data[~removed[:-1]].tobytes(), len(data), edges.tolist()))
+                data = unpack(packed.as_py())
+                if not found_runs.is_valid:
+                    rows.append((data, len(data), []))
+                    continue
+                start, count = (found_runs.values.field(i).to_numpy() for i in (0, 1))
+                start, of = np.unique(start, return_index=True)
+                repeated = ~np.isin(start, lone_runs.values.to_numpy())
+                start, count = start[repeated], count[of][repeated]
+                at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+                at = np.setdiff1d(at, firsts.values.to_numpy(), assume_unique=True) if len(firsts.values) else at
+                gaps = np.flatnonzero(np.diff(at) > LENGTH)
+                begins, ends = at[[0, *(gaps + 1)]] if len(at) else at, at[[*gaps, -1]] + LENGTH if len(at) else at
+                edges = list(zip(begins.tolist(), ends.tolist(), strict=True))
+                kept = b"".join(data[i:j] for i, j in zip([0, *ends], [*begins, len(data)], strict=True))
+                rows.append((kept, len(data), edges))
             kept, sizes, spans = zip(*rows, strict=True) if rows else ((), (), ())
             columns = [pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()), pa.array(spans, pa.list_(pa.list_(pa.int64())))]
             yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "kept", "n_bytes", "removed"])
