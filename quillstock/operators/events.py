@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillstock.functions.json import is_single_object
 from quillstock.operators.prefix import prior_max, running_totals
 from quillstock.operators.replies import humanize, strip, valid_event_lines
 
@@ -38,7 +39,7 @@ def _typed(events: DataFrame) -> DataFrame:
 def steps_to_events(steps: DataFrame, markers: DataFrame) -> DataFrame:
     """The ordered event stream of agent steps and run markers."""
     calls = F.coalesce(F.col("tool_calls"), F.array())
-    has_final_call = F.exists(calls, lambda c: c["name"] == "final_answer")
+    has_final_call = F.exists(calls, lambda c: F.coalesce(c["name"] == "final_answer", F.lit(False)))
     empty = F.array().cast(f"array<{EVENT}>")
     per_call = F.transform(
         calls,
@@ -178,8 +179,7 @@ def session_durations(steps: DataFrame, markers: DataFrame) -> DataFrame:
 def tool_usage(steps: DataFrame) -> DataFrame:
     """Calls per (agent, tool name) with sessions touched, malformed arguments and final answers."""
     calls = steps.select("agent", "session_id", F.explode("tool_calls").alias("c"))
-    args = F.try_parse_json(F.col("c.arguments"))
-    bad = args.isNull() | ~F.schema_of_variant(args).startswith("OBJECT")
+    bad = ~is_single_object(strip(F.col("c.arguments")))
     return calls.groupBy("agent", F.col("c.name").alias("tool")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.countDistinct("session_id").alias("sessions"),
@@ -235,7 +235,7 @@ def ingest_transcripts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     t = strip(F.col("line"))
     nonblank = lines.filter(t != "")
     parsed = nonblank.withColumn(
-        "_ok", t.startswith("{") & F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
+        "_ok", is_single_object(t)
     )
     quarantine = parsed.filter(~F.col("_ok")).select("log_name", "line_no", "line")
     prev = lines.select(
@@ -244,7 +244,7 @@ def ingest_transcripts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = parsed.filter("_ok").join(
         prev, (F.col("log_name") == F.col("_pl")) & (F.col("line_no") == F.col("_pn")), "left"
     ).filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("line")))
-    ev = good.withColumn("ev", F.from_json(F.col("line"), "struct<timestamp:string,sessionId:string,uuid:string,agent:string,state:string,type:string,content:string,tool_name:string,step:bigint>"))
+    ev = good.withColumn("ev", F.from_json(t, "struct<timestamp:string,sessionId:string,uuid:string,agent:string,state:string,type:string,content:string,tool_name:string,step:bigint>"))
     events = ev.select(
         F.concat_ws(":", "log_name", F.col("line_no").cast("string")).alias("event_id"),
         "log_name",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillstock.functions.dates import mdy_date
+from quillstock.functions.json import STRICT, is_single_object
 
 FENCE = r"(?s)```(?:json)?(.*?)```"
 BRACED = r"(?s)(\{.*\})"
@@ -31,11 +32,8 @@ def _items(v: F.Column) -> F.Column:
 def parse_attempts(outputs: DataFrame) -> DataFrame:
     """Each logged attempt with ``span``, ``ok`` (one object whose items is a list) and ``item_count``."""
     span = _result_span(F.col("text"))
-    v = F.try_parse_json(span)
-    items = _items(v)
-    # The JSON reader stops after the first value; inside brackets, anything after it is an error.
-    single = F.try_parse_json(F.concat(F.lit("["), span, F.lit("]"))).isNotNull()
-    ok = items.isNotNull() & span.startswith("{") & single
+    items = F.from_json(span, "items array<string>", STRICT)["items"]
+    ok = items.isNotNull() & is_single_object(span)
     return outputs.select(
         "request_id",
         "attempt",
@@ -163,19 +161,12 @@ def strip_scaffolding(df: DataFrame, text_col: str = "text") -> DataFrame:
 # followed by ':' (group 2, which marks a key), or a number or boolean (group 3).
 JSON_LEAF = r'"((?:[^"\\]|\\.)*)"(\s*:)?|(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false)'
 
-# Snippet clean-up of logged content: (pattern, replacement) applied in this
-# order: a leading date tag, numbered headings, stray hashes, three pieces of
-# agent template boilerplate, JSON punctuation, then white space.
-SNIPPET_RULES = (
-    (r"(?iU)^\s*date of request:\s*\d{4}-\d{2}-\d{2}[.\-\x{2013},\s]*", ""),
-    (r"#{1,6}(?U)\s*\d+\.\s*", ""),
-    (r"#{1,6}(?U)\s*", ""),
-    (r"(?iU)here is the final answer from your managed agent[^:]*:\s*", ""),
-    (r"(?iU)task outcome \([^)]*\)\s*:?\s*", ""),
-    (r"(?iU)additional context[^:]*:\s*", ""),
-    (r'[{}\[\]"]', " "),
-    (r"(?U)\s+", " "),
-)
+def _without_boilerplate(s: F.Column) -> F.Column:
+    """Text without its leading date tag, heading marks, section titles of templates, brackets and double quotes."""
+    s = F.regexp_replace(s, r"(?i)^date of request:\s*\d{4}-\d\d-\d\d[\s\x{A0}.,\x{2013}-]*", "")
+    s = F.regexp_replace(s, r"#+(?:\s*\d+\.)?", "")
+    s = F.regexp_replace(s, r"(?i)task outcome \([^)]*\)(?:\s*:)?|additional context[^:]*:", "")
+    return strip(F.regexp_replace(F.translate(s, '{}[]"', "     "), r"(?U)\s+", " "))
 
 
 def json_leaves(s: F.Column) -> F.Column:
@@ -196,12 +187,11 @@ def humanize(content: F.Column, width: int = 90) -> F.Column:
     """A short readable snippet: JSON reduced to its values, boilerplate removed, truncated to ``width``."""
     s = strip(F.coalesce(content, F.lit("")))
     looks_json = (s.startswith("{") & s.endswith("}")) | (s.startswith("[") & s.endswith("]"))
-    valid = F.try_parse_json(s).isNotNull()
+    # An array is valid if it makes one object as the value of a key.
+    valid = is_single_object(F.when(s.startswith("{"), s).otherwise(F.concat(F.lit('{"a":'), s, F.lit("}"))))
     leaves = json_leaves(s)
     base = F.when(looks_json & valid & (F.size(leaves) > 0), F.array_join(leaves, " — ")).otherwise(s)
-    for pattern, repl in SNIPPET_RULES:
-        base = F.regexp_replace(base, pattern, repl)
-    base = strip(base)
+    base = _without_boilerplate(base)
     return F.when(F.length(base) > width, F.concat(F.substring(base, 1, width - 1), F.lit("…"))).otherwise(base)
 
 
@@ -214,8 +204,7 @@ EVENT_FIELDS = (
 def valid_event_lines(lines: DataFrame) -> DataFrame:
     """Raw log lines that are non-blank and parse as one JSON object, with their fields."""
     t = strip(F.col("line"))
-    ok = (t != "") & t.startswith("{") & F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))).isNotNull()
-    return lines.filter(ok).withColumn("ev", F.from_json(F.col("line"), EVENT_FIELDS))
+    return lines.filter(is_single_object(t)).withColumn("ev", F.from_json(t, EVENT_FIELDS))
 
 
 def humanize_content(lines: DataFrame, width: int = 90) -> DataFrame:
@@ -230,12 +219,12 @@ def _money(c: F.Column) -> F.Column:
 
 # Reply wording. Reason codes map to customer phrases; unknown codes get the generic one.
 REASON_PHRASES = {
-    "not_in_catalog": "this is not an item we carry",
-    "out_of_stock": "this item is currently out of stock",
-    "insufficient_stock": "we cannot supply the full quantity right now",
-    "invalid_quantity": "the requested quantity could not be processed",
+    "not_in_catalog": "our catalog has no such product",
+    "out_of_stock": "sold out for now",
+    "insufficient_stock": "fewer are left than you asked for",
+    "invalid_quantity": "please tell us how many you need",
 }
-GENERIC_REASON = "we are unable to supply this item"
+GENERIC_REASON = "not on offer at the moment"
 FALLBACK_REPLY = (
     "Thank you for your request. We could not prepare a confirmed quote this time; "
     "our team will follow up with you shortly."

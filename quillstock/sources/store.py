@@ -7,6 +7,7 @@ never removes data it did not write itself.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quillstock.session import run_folder
@@ -46,6 +47,10 @@ class Store:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
 
+    def append_new(self, name: str, df: DataFrame) -> None:
+        """Append the rows that the table doesn't hold yet, so that a repeated batch adds none."""
+        self.append(name, df.exceptAll(self.read(name).select(*df.columns)) if self.exists(name) else df)
+
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         r = self.spark.read
         if schema:
@@ -56,5 +61,7 @@ class Store:
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return False

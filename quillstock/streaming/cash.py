@@ -1,8 +1,8 @@
 """Daily cash flow maintained over the ledger read as a stream.
 
-Resent copies carry the same ``recorded_at`` as the original, so de-duplicating
-on (entry_id, recorded_at) under a watermark on ``recorded_at`` drops them while
-letting old keys leave the state. Late rows (dated weeks before they are
+Every movement counts once, however late it or a copy of it arrives, so the
+state keeps the id of each movement; use the RocksDB state store for ledgers
+whose ids exceed an executor's memory. Late rows (dated weeks before they are
 recorded) simply update the day they are dated on. The per-day totals are a
 table bounded by the calendar; each micro-batch snapshots it and the closing
 balance is a running sum over days on read.
@@ -24,11 +24,11 @@ LEDGER_SCHEMA = (
 DAILY_SCHEMA = "day date, cash_in decimal(28,2), cash_out decimal(28,2)"
 
 
-def daily_cash_stream(spark: SparkSession, source: str, files_per_trigger: int | None, delay: str) -> DataFrame:
+def daily_cash_stream(spark: SparkSession, source: str, files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(LEDGER_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    rows = reader.parquet(source).withWatermark("recorded_at", delay).dropDuplicates(["entry_id", "recorded_at"])
+    rows = reader.parquet(source).dropDuplicates(["entry_id"])
     t = F.col("transaction_type")
     m = rows.select(iso_date("transaction_date").alias("day"), t, "price").filter(
         F.col("day").isNotNull() & t.isin("sales", "stock_orders")
@@ -56,12 +56,11 @@ def start_cash_flow(
     sink_root: str,
     checkpoint: str,
     files_per_trigger: int | None = 1,
-    delay: str = "7 days",
 ) -> StreamingQuery:
     """Maintain per-day cash totals over ledger files arriving under ``source``, draining what is there."""
     sink = BatchSink(spark, sink_root)
     return (
-        daily_cash_stream(spark, source, files_per_trigger, delay)
+        daily_cash_stream(spark, source, files_per_trigger)
         .writeStream.outputMode("complete")
         .foreachBatch(snapshot_batch(sink))
         .option("checkpointLocation", checkpoint)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,9 @@ class BatchSink:
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema("batch_id bigint, attempt string").parquet(self._commits_path())
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], "batch_id bigint, attempt string")
 
     def committed(self, batch_id: int) -> bool:
@@ -45,6 +48,8 @@ class BatchSink:
         """Committed rows of ``table``, with their ``batch_id``."""
         try:
             rows = self.spark.read.schema(f"{schema}, batch_id bigint, attempt string").parquet(f"{self.root}/{table}")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], f"{schema}, batch_id bigint, attempt string")
         return rows.join(F.broadcast(self.commits()), ["batch_id", "attempt"], "left_semi")

@@ -69,3 +69,40 @@ def test_load_quotes_unpacks_metadata(spark, odd_root):
             v = meta.get(k)
             want = "" if v is None else str(v)
             assert q.loc[rid, k] == want, (rid, k, row["request_metadata"])
+
+
+def test_rejects_do_not_grow_when_a_batch_is_repeated(spark, data_root):
+    from quillstock.plans.store import append_to_ledger
+    from quillstock.sources.store import Store
+    from quillstock.sources.tables import read_table
+
+    store = Store.create(spark, "repeat")
+    batch = read_table(spark, data_root, "ledger_entries")
+    append_to_ledger(store, batch)
+    first = store.read("ledger_rejects").count()
+    append_to_ledger(store, batch)
+    assert first > 0 and store.read("ledger_rejects").count() == first
+
+
+def test_an_unreadable_commit_table_is_not_taken_for_an_empty_one(spark, tmp_path):
+    import pytest
+
+    from quillstock.streaming.sinks import BatchSink
+
+    assert not BatchSink(spark, str(tmp_path / "new")).committed(0)
+    (tmp_path / "bad" / "_commits").mkdir(parents=True)
+    (tmp_path / "bad" / "_commits" / "part-0.parquet").write_text("made-up damage")
+    with pytest.raises(Exception):
+        BatchSink(spark, str(tmp_path / "bad")).committed(0)
+
+
+def test_quote_metadata_keeps_quoted_text(spark):
+    from quillstock.operators.quotes import unpack_metadata
+
+    # Made-up literals.
+    rows = [("{'job_type': 'a, None, b', 'order_size':                     None, 'event_type': True}",), (r"{'job_type': '\x41b', 'order_size': \"it's\"}".replace('\\"', '"'),), ("{'job_type': 'cut",)]
+    frame = spark.createDataFrame(rows, "m string")
+    got = [r[0] for r in frame.select(unpack_metadata(frame.m)).collect()]
+    assert got[0] == {"job_type": "a, None, b", "order_size": None, "event_type": "True"}
+    assert got[1] == {"job_type": "Ab", "order_size": "it's"}
+    assert not got[2]

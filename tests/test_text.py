@@ -1,82 +1,21 @@
 import json
-import re
 
-import pandas as pd
-import pytest
-
-from quillstock.operators.replies import INTERNAL_TERMS
+from quillstock.operators.replies import INTERNAL_TERMS, humanize_content, parse_results
 from quillstock.plans import text
 
 
-def py_span(t):
-    m = re.search(r"```(?:json)?(.*?)```", t, re.S)
-    s = m.group(1) if m else t
-    a, b = s.find("{"), s.rfind("}")
-    return s[a : b + 1] if a != -1 and b > a else None
-
-
-def py_parse(t):
-    span = py_span(t or "")
-    if span is None:
-        return None
-    try:
-        obj = json.loads(span)
-    except ValueError:
-        return None
-    if isinstance(obj, dict) and isinstance(obj.get("items"), list):
-        return span, len(obj["items"])
-    return None
-
-
-@pytest.mark.parametrize("root_name", ["data_root", "odd_root"])
-def test_parse_results_equals_python(spark, request, root_name):
-    root = request.getfixturevalue(root_name)
-    outs = pd.read_parquet(f"{root}/model_outputs.parquet").drop_duplicates(["request_id", "attempt"])
-    want = {}
-    for rid, grp in outs.groupby("request_id"):
-        best = None
-        for r in grp.sort_values("attempt").itertuples():
-            p = py_parse(r.text)
-            if p is not None:
-                best = (r.attempt, p[0], p[1])
-                break
-        want[rid] = best
-    got = {r["request_id"]: r for r in text.parse_results(spark, root).collect()}
-    assert set(got) == set(want)
-    for rid, w in want.items():
-        g = got[rid]
-        if w is None:
-            assert not g["ok"] and g["attempt"] is None, rid
-        else:
-            assert (g["ok"], g["attempt"], g["result"], g["item_count"]) == (True, w[0], w[1], w[2]), rid
-
-
-def py_redact(t):
-    if t is None:
-        return None
-    terms = [x.lower() for x in INTERNAL_TERMS]
-    out = []
-    for line in t.split("\n"):
-        if not any(x in line.lower() for x in terms):
-            out.append(line)
-        elif re.match(r"^\s*(?:[-*•]|\d+\.\s)", line):
-            out.append("")
-        else:
-            parts = re.split(r"(?<=[.!?])\s+(?=[A-Z(])", line)
-            out.append(" ".join(p for p in parts if not any(x in p.lower() for x in terms)))
-    s = "\n".join(out)
-    s = re.sub(r"[ \t\x0b\f\r]+$", "", s, flags=re.M)
-    s = re.sub(r"\n{3,}", "\n\n", s)
-    return s.strip()
-
-
-@pytest.mark.parametrize("root_name", ["data_root", "odd_root"])
-def test_redact_equals_python(spark, request, root_name):
-    root = request.getfixturevalue(root_name)
-    outs = pd.read_parquet(f"{root}/model_outputs.parquet").drop_duplicates(["request_id", "attempt"])
-    want = {(r.request_id, r.attempt): py_redact(r.text) for r in outs.itertuples()}
-    for r in text.redact_internal(spark, root).collect():
-        assert r["text"] == want[(r["request_id"], r["attempt"])]
+def test_parse_results_by_hand(spark):
+    # Made-up model outputs: text, and the number of items if it parses.
+    cases = [
+        ('{"items": []}', 0), ('Sure!\n```json\n{"items": [{"name": "cups"}, 3]}\n``` Bye {', 2), ('So: {"items": [null]} is it.', 1),
+        ('{"items":[]},{"x":1}', None), ('{"items":[]}{"x":1}', None), ('{"items":[]} x }', None), ('{"items": {}}', None),
+        ('{"items": [1', None), ('no braces', None), ("", None), (None, None), ('{"a": 1, "a": 2, "items": [1]}', 1), ("{'items': []}", None),
+    ]
+    rows = [(i, 1, t) for i, (t, _) in enumerate(cases)] + [(3, 2, '{"items": [1, 2]}'), (0, 2, '{"items": [1, 2, 3]}')]
+    got = {r.request_id: r for r in parse_results(spark.createDataFrame(rows, "request_id long, attempt int, text string")).collect()}
+    want = {i: (1, n) if n is not None else (None, None) for i, (_, n) in enumerate(cases)} | {3: (2, 2)}
+    assert {i: (r.attempt, r.item_count) for i, r in got.items()} == want
+    assert got[1].result == '{"items": [{"name": "cups"}, 3]}'
 
 
 def test_redact_by_hand(spark):
@@ -106,62 +45,20 @@ def test_strip_scaffolding_by_hand(spark):
     assert got[4] == "Task outcome (detailed version):\n\nOther:\nx"
 
 
-def py_leaves(v, out):
-    if v is None:
-        return
-    if isinstance(v, str):
-        if v.strip():
-            out.append(v.strip())
-    elif isinstance(v, bool):
-        out.append("true" if v else "false")
-    elif isinstance(v, (int, float)):
-        out.append(json.dumps(v))
-    elif isinstance(v, list):
-        for x in v:
-            py_leaves(x, out)
-    elif isinstance(v, dict):
-        for x in v.values():
-            py_leaves(x, out)
-
-
-def py_humanize(content, width=90):
-    s = (content or "").strip()
-    if (s.startswith("{") and s.endswith("}")) or (s.startswith("[") and s.endswith("]")):
-        try:
-            vals = []
-            py_leaves(json.loads(s), vals)
-            if vals:
-                s = " — ".join(vals)
-        except ValueError:
-            pass
-    s = re.sub(r"^\s*date of request:\s*\d{4}-\d{2}-\d{2}[.\-–,\s]*", "", s, flags=re.I)
-    s = re.sub(r"#{1,6}\s*\d+\.\s*", "", s)
-    s = re.sub(r"#{1,6}\s*", "", s)
-    s = re.sub(r"here is the final answer from your managed agent[^:]*:\s*", "", s, flags=re.I)
-    s = re.sub(r"task outcome \([^)]*\)\s*:?\s*", "", s, flags=re.I)
-    s = re.sub(r"additional context[^:]*:\s*", "", s, flags=re.I)
-    s = re.sub(r'[{}\[\]"]', " ", s)
-    s = re.sub(r"\s+", " ", s).strip()
-    return s[: width - 1] + "…" if len(s) > width else s
-
-
-@pytest.mark.parametrize("root_name", ["data_root", "odd_root"])
-def test_humanize_equals_python(spark, request, root_name):
-    root = request.getfixturevalue(root_name)
-    lines = pd.read_parquet(f"{root}/transcript_lines.parquet")
-    want = {}
-    for r in lines.itertuples():
-        t = r.line.strip()
-        try:
-            obj = json.loads(t) if t else None
-        except ValueError:
-            obj = None
-        if isinstance(obj, dict):
-            want[(r.log_name, r.line_no)] = py_humanize(obj.get("content"))
-    got = {(r["log_name"], r["line_no"]): r["snippet"] for r in text.humanize_content(spark, root).collect()}
-    assert set(got) == set(want)
-    bad = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
-    assert not bad, bad[:3]
+def test_snippets_by_hand(spark):
+    # Made-up event contents and the snippets that they become.
+    cases = {
+        '{"a": "x ", "b": [1, null, true], "c": {"d": " "}}': "x — 1 — true",
+        '{"a":1}{"b":2}': "a :1 b :2", "[]": "", '["p", {"q": "r"}]': "p — r",
+        "Date of request: 2025-04-01. - Please send 5 boxes": "Please send 5 boxes",
+        "### 1. Task outcome (short version):\nDone ## 2. Additional context (if any): none": "Done none",
+        "Here is the final answer from your agent: yes": "Here is the final answer from your agent: yes",
+        "w" * 91: "w" * 89 + "…", "w" * 90: "w" * 90,
+    }
+    rows = [("log", i, json.dumps({"content": content})) for i, content in enumerate(cases)]
+    rows += [("log", 100, "\u00a0" + json.dumps({"content": "after a space"})), ("log", 101, '{"content": "a"}, {"b": 1}'), ("log", 102, " ")]
+    got = {r.line_no: r.snippet for r in humanize_content(spark.createDataFrame(rows, "log_name string, line_no long, line string")).collect()}
+    assert got == dict(enumerate(cases.values())) | {100: "after a space"}
 
 
 def test_replies_fall_back_and_hide_internal_terms(spark, odd_root):
