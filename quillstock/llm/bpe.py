@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quillstock.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-KNOWN_AT_ONCE = 500_000
+KNOWN_AT_ONCE = 200_000
 """Encoded words that a process keeps before it starts afresh."""
 WORD_END = "</w>"
 LAST = 0x1000
@@ -183,7 +183,7 @@ class WordBpe:
         Words don't cross white space, so the ids of each stretch between white
         space are kept for the next time it occurs.
         """
-        for known in (self.chunks, self.known_words):
+        for known in (self.chunks, self.known_words, self.compatible):
             if len(known) > KNOWN_AT_ONCE:
                 known.clear()
         return np.frombuffer(b"".join(map(self.chunks.__getitem__, split_at_space(text or ""))), "<u4")

@@ -15,7 +15,7 @@ def _lowest(links: DataFrame) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``node, component`` of every linked node: the lowest node that it reaches.
+    """``node, component``: the lowest node that each linked node reaches; those lowest ones have no row.
 
     ``links`` has two columns of one type, in any direction; links of a node to
     itself are ignored, null ends aren't allowed. Each round hangs a node's
