@@ -28,6 +28,7 @@ from quillstock.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 KNOWN_AT_ONCE = 200_000
 """Encoded words that a process keeps before it starts afresh."""
+ROWS_AT_ONCE = 512
 WORD_END = "</w>"
 LAST = 0x1000
 """Added to the code point of a word's last symbol, which is a symbol of its own in the vocabulary."""
@@ -217,6 +218,12 @@ def gather(table: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> np.ndarra
     return table[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])]
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few rows, so that little is held besides a batch that Spark sends."""
+    for batch in batches:
+        yield from (batch.slice(at, ROWS_AT_ONCE) for at in range(0, batch.num_rows, ROWS_AT_ONCE))
+
+
 @lru_cache(maxsize=2)
 def load(path: str) -> WordBpe:
     """The vocabulary at ``path``, read once in each Python process."""
@@ -233,7 +240,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(path)
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [bpe.encode(text.as_py()) for text in batch.column("text")]
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
             values = pa.array(np.concatenate([*found, np.empty(0, "<u4")]).astype(np.int32))
@@ -250,7 +257,7 @@ def decode(rows: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(path)
-        for batch in batches:
+        for batch in in_parts(batches):
             ids = batch.column("ids")
             texts = [bpe.decode(row.values.to_numpy()) if row.is_valid else None for row in ids]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
