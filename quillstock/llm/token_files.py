@@ -30,6 +30,7 @@ from quillstock.sources.tables import read_table
 
 END_ID = 1
 BLOCK_WORDS = 1 << 18
+DOCS_AT_ONCE = 512
 #: Ids in a word, by selector; each gets 60 // count bits.
 COUNTS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
 FILE_SCHEMA = (
@@ -165,8 +166,8 @@ def write(docs: DataFrame, folder: str, vocabulary: str | None = None, end_id: i
     """Write the token ids of every whole text, each followed by ``end_id``, to a new ``folder``.
 
     Documents are dealt to files by ranges of their ids, null ids first; a null
-    text is empty. Texts are encoded before they are dealt, so only packed words
-    are shuffled.
+    text is empty. Texts are dealt before they are encoded: finding the ranges
+    reads the rows an extra time, which would otherwise encode every text twice.
     """
     path = vocabulary or vocabulary_path()
     last = np.array([end_id], "<u4").tobytes()
@@ -174,41 +175,33 @@ def write(docs: DataFrame, folder: str, vocabulary: str | None = None, end_id: i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load(path)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                found = [ids + last for ids in encoder.encode(part.column("text").to_pylist())]
-                ends = np.cumsum([len(ids) // 4 for ids in found])
-                words, offsets = pack(np.frombuffer(b"".join(found), "<u4"), ends)
-                data = [words[a:b].tobytes() for a, b in zip(offsets, offsets[1:], strict=False)]
-                counts = pa.array(np.diff(ends, prepend=0), pa.int64())
-                yield pa.record_batch([part.column("doc_id"), counts, pa.array(data, pa.binary())], ["doc_id", "n_tokens", "words"])
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["part", "first", "doc_ids", "n_tokens", "word_offsets", "words"]
         first = 0
         for batch in batches:
-            ends = np.cumsum([len(words) // 8 for words in batch.column("words").to_pylist()])
-            cuts = np.flatnonzero(np.diff(ends // BLOCK_WORDS, prepend=0)) + 1
-            for a, b in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
-                if a == b:
-                    continue
-                rows = batch.slice(a, b - a)
-                counts = rows.column("n_tokens")
-                words = rows.column("words").to_pylist()
-                offsets = np.cumsum([0, *(len(w) // 8 for w in words)])
-                block = [
-                    rows.column("part").slice(0, 1), pa.array([first], pa.int64()),
-                    pa.array([rows.column("doc_id").to_pylist()], pa.list_(rows.schema.field("doc_id").type)),
-                    pa.array([counts.to_pylist()], pa.list_(pa.int64())), pa.array([offsets], pa.list_(pa.int64())),
-                    pa.array([b"".join(words)], pa.binary()),
-                ]
-                first += sum(counts.to_pylist())
-                yield pa.record_batch(block, names)
-
-    packed = docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, n_tokens bigint, words binary")
-    ordered = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())
-    ordered.mapInArrow(gather, FILE_SCHEMA.format(id_type=id_type)).write.option("compression", "none").parquet(folder)
+            for at in range(0, batch.num_rows, DOCS_AT_ONCE):
+                rows = batch.slice(at, DOCS_AT_ONCE)
+                found = [ids + last for ids in encoder.encode(rows.column("text").to_pylist())]
+                ends = np.cumsum([len(ids) // 4 for ids in found])
+                counts = np.diff(ends, prepend=0)
+                words, offsets = pack(np.frombuffer(b"".join(found), "<u4"), ends)
+                cuts = (np.flatnonzero(np.diff(offsets[1:] // BLOCK_WORDS, prepend=0)) + 1).tolist()
+                for a, b in zip([0, *cuts], [*cuts, rows.num_rows], strict=True):
+                    if a == b:
+                        continue
+                    doc_ids = rows.column("doc_id").slice(a, b - a)
+                    block = [
+                        rows.column("part").slice(0, 1), pa.array([first], pa.int64()),
+                        pa.array([doc_ids.to_pylist()], pa.list_(doc_ids.type)),
+                        pa.array([counts[a:b]], pa.list_(pa.int64())),
+                        pa.array([offsets[a : b + 1] - offsets[a]], pa.list_(pa.int64())),
+                        pa.array([words[offsets[a] : offsets[b]].tobytes()], pa.binary()),
+                    ]
+                    first += int(counts[a:b].sum())
+                    yield pa.record_batch(block, names)
+
+    dealt = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    blocks = dealt.withColumn("part", F.spark_partition_id()).mapInArrow(encode, FILE_SCHEMA.format(id_type=id_type))
+    blocks.write.option("compression", "none").parquet(folder)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,12 +230,13 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
                 ]))
 
     docs = blocks.mapInArrow(run, f"part int, doc_id {id_type}, start bigint, n_tokens bigint, ids binary")
-    # One row for each file.
+    # One row for each file, and no more files than shuffle partitions: small enough to send to every task,
+    # which spares a shuffle of all ids.
     in_file = F.max(F.col("first") + F.expr("aggregate(n_tokens, 0L, (a, n) -> a + n)"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = blocks.groupBy("part").agg(in_file.alias("size"))
     files = files.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
-    return docs.join(files, "part").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids")
+    return docs.join(F.broadcast(files), "part").select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids")
 
 
 def token_index(spark: SparkSession, root: str) -> DataFrame:
