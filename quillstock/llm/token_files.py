@@ -24,13 +24,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quillstock.llm.bpe import KNOWN_AT_ONCE, WORD_END, split_at_space, vocabulary_path
+from quillstock.llm.bpe import WORD_END, split_at_space, vocabulary_path
 from quillstock.session import run_folder
 from quillstock.sources.tables import read_table
 
 END_ID = 1
 BLOCK_WORDS = 1 << 18
 DOCS_AT_ONCE = 512
+KNOWN_AT_ONCE = 1_000_000
+"""Encoded words that a process keeps before it starts afresh; about 200 MB."""
 #: Ids in a word, by selector; each gets 60 // count bits.
 COUNTS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
 FILE_SCHEMA = (
@@ -122,8 +124,7 @@ class ChunkEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
-        self.chunks: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def _is_whole(self, chunk: str) -> bool:
         return any(token in chunk for token in self.special) or not chunk.isascii() and _ACCENT.search(chunk) is not None
@@ -139,21 +140,22 @@ class ChunkEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         rows = [split_at_space(text or "") for text in texts]
-        for known in (self.chunks, self.pieces):
-            if len(known) > KNOWN_AT_ONCE:
-                known.clear()
-        new = list(set(chain.from_iterable(rows)).difference(self.chunks))
-        cut = [[chunk] if chunk.isalpha() or self._is_whole(chunk) else _PIECE.findall(chunk) for chunk in new]
-        pieces = list(set(chain.from_iterable(cut)).difference(self.pieces))
+        known = self.known
+        if len(known) > KNOWN_AT_ONCE:
+            known.clear()
+        new = set(chain.from_iterable(rows)).difference(known)
+        cut = {chunk: _PIECE.findall(chunk) for chunk in new if not chunk.isalpha() and not self._is_whole(chunk)}
+        cut = {chunk: parts for chunk, parts in cut.items() if len(parts) > 1}
+        pieces = new.difference(cut).union(set(chain.from_iterable(cut.values())).difference(known))
         words = [piece for piece in pieces if piece.isalpha() and "İ" not in piece]  # whose lower case has an accent apart
         for at in range(0, len(words), 256):
-            self.pieces.update(self._encode_words(words[at : at + 256]))
-        rest = [piece for piece in pieces if piece not in self.pieces]
+            known.update(self._encode_words(words[at : at + 256]))
+        rest = [piece for piece in pieces if piece not in known]
         found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        self.pieces.update((piece, array("I", x.ids).tobytes()) for piece, x in zip(rest, found, strict=True))
-        piece = self.pieces.__getitem__
-        self.chunks.update((chunk, b"".join(map(piece, parts))) for chunk, parts in zip(new, cut, strict=True))
-        return [b"".join(map(self.chunks.__getitem__, row)) for row in rows]
+        known.update((piece, array("I", x.ids).tobytes()) for piece, x in zip(rest, found, strict=True))
+        ids = known.__getitem__
+        known.update([(chunk, b"".join(map(ids, parts))) for chunk, parts in cut.items()])
+        return [b"".join(map(ids, row)) for row in rows]
 
 
 @lru_cache(maxsize=2)
