@@ -12,15 +12,63 @@ from quillstock.operators.replies import FALLBACK_REPLY, redact, render_reply
 from quillstock.operators.requests import effective_dates, first_per_key
 from quillstock.functions.text import norm_key
 from quillstock.session import materialize
+from quillstock.sources.store import Store
+
+
+def as_movements(bookings: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Booked rows in the ledger's columns; what a booking doesn't state is null."""
+    return bookings.select(
+        *[
+            F.col(c) if c in bookings.columns else F.lit(None).cast(ledger.schema[c].dataType).alias(c)
+            for c in ledger.columns
+        ]
+    )
 
 
 def with_bookings(ledger: DataFrame, bookings: DataFrame) -> DataFrame:
     """The ledger plus booked rows, padded to the ledger's columns."""
-    cols = ledger.columns
-    padded = bookings.select(
-        *[F.col(c) if c in bookings.columns else F.lit(None).cast(ledger.schema[c].dataType).alias(c) for c in cols]
+    return ledger.unionByName(as_movements(bookings, ledger))
+
+
+def book_orders(store: Store, order_lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Decide a batch of lines against the ``ledger`` table of ``store`` and append a movement per accepted line.
+
+    Restocks are decided first, against cash; orders follow, against stock that
+    includes the approved restocks. Each line is decided once: its number goes
+    to ``decided_lines`` after its movement is stored, so repeating a batch adds
+    nothing, even after later batches. If a run stops between the two writes,
+    the next one leaves the movements of undecided lines out of account, decides
+    as before and appends only what is missing. Returns all movements of the
+    batch's lines, stored now or earlier.
+    """
+    ledger = store.read("ledger")
+    prefix = F.when(F.col("kind") == "restock", "restock-").when(F.col("kind") == "order", "sale-")
+    entry_id = F.concat(prefix, F.col("seq").cast("string")).alias("entry_id")
+    undecided = order_lines
+    if store.exists("decided_lines"):
+        undecided = order_lines.join(store.read("decided_lines"), "seq", "left_anti")
+    # The writes below must all see the same lines, whatever the first of them changes.
+    undecided = materialize(undecided, "undecided-lines")
+    before = ledger.join(undecided.select(entry_id), "entry_id", "left_anti")
+    purchases = materialize(A.purchase_rows(A.restock_detail(undecided, catalog, before)), "purchases")
+    sales = A.sales_rows(A.fulfil_detail(undecided, catalog, with_bookings(before, purchases)))
+    missing = purchases.unionByName(sales).join(ledger.select("entry_id"), "entry_id", "left_anti")
+    store.append("ledger", as_movements(missing.withColumn("recorded_at", F.current_timestamp()), ledger))
+    store.append("decided_lines", undecided.select("seq").distinct())
+    lines = order_lines.select(F.col("seq").alias("line"), entry_id).distinct()
+    return (
+        store.read("ledger")
+        .join(lines, "entry_id")
+        .select(
+            F.col("line").alias("seq"),
+            "request_id",
+            "item_name",
+            "transaction_type",
+            "units",
+            F.col("price").cast("decimal(18,2)").alias("price"),
+            F.to_date("transaction_date").alias("transaction_date"),
+        )
     )
-    return ledger.unionByName(padded)
 
 
 def process_requests(
