@@ -19,17 +19,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quillstock.functions.text import norm_key, split_ws
 
 # Words too common in paper product names to identify an item.
 GENERIC_TOKENS = ("a", "an", "and", "for", "of", "paper", "sheet", "sheets", "size", "sized", "the")
 
-# The catalog is a dimension; matching ships it whole to every task, so its
-# size is checked before it is.
-MAX_CATALOG_ROWS = 200_000
-
 
 def _catalog(catalog: DataFrame) -> DataFrame:
     return catalog.select("item_pos", "item_name", F.lower("item_name").alias("ln"))
@@ -39,39 +34,21 @@ def _tokens(text_col: str, stop_tokens) -> F.Column:
     return F.array_except(F.array_distinct(split_ws(F.col(text_col))), F.array(*[F.lit(t) for t in stop_tokens]))
 
 
-def _names_in_text(texts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(t, item_pos) for every catalog name occurring inside t, by an Aho-Corasick scan."""
-    rows = catalog.select("item_pos", "ln").limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"catalog exceeds {MAX_CATALOG_ROWS} rows; too large to ship to every task")
-    names = [(r["ln"], r["item_pos"]) for r in rows if r["ln"]]
-    spark = texts.sparkSession
-    shipped = spark.sparkContext.broadcast(names)
-
-    def scan(batches):
-        import ahocorasick
-        import pandas as pd
-
-        auto = ahocorasick.Automaton()
-        best: dict[str, int] = {}
-        for name, pos in shipped.value:
-            best[name] = min(pos, best.get(name, pos))
-        for name, pos in best.items():
-            auto.add_word(name, pos)
-        auto.make_automaton()
-        for pdf in batches:
-            out_t, out_p = [], []
-            for t in pdf["t"]:
-                hit = None
-                for _, pos in auto.iter(t):
-                    hit = pos if hit is None else min(hit, pos)
-                if hit is not None:
-                    out_t.append(t)
-                    out_p.append(hit)
-            yield pd.DataFrame({"t": out_t, "item_pos": pd.array(out_p, dtype="int64")})
-
-    schema = T.StructType([T.StructField("t", T.StringType()), T.StructField("item_pos", T.LongType())])
-    return texts.select("t").mapInPandas(scan, schema)
+def _names_in_text(texts: DataFrame, cat: DataFrame) -> DataFrame:
+    """(t, item_pos) for every catalog name occurring inside t.
+
+    An equi-join on the texts' substrings, cut only at lengths that names have.
+    """
+    names = cat.filter(F.col("ln") != "")
+    lengths = names.agg(F.collect_set(F.length("ln"))).scalar()
+    pieces = (
+        texts.select("t", lengths.alias("lengths"))
+        .select("t", F.explode("lengths").alias("n"))
+        .filter(F.col("n") <= F.length("t"))
+        .select("t", "n", F.explode(F.sequence(F.lit(1), F.length("t") - F.col("n") + 1)).alias("i"))
+        .select("t", F.substring("t", F.col("i"), F.col("n")).alias("piece"))
+    )
+    return pieces.join(names, pieces["piece"] == names["ln"]).select("t", "item_pos")
 
 
 def _text_in_names(texts: DataFrame, cat: DataFrame) -> DataFrame:
@@ -105,7 +82,7 @@ def match_texts(texts: DataFrame, catalog: DataFrame, stop_tokens=GENERIC_TOKENS
     name_toks = cat.select("item_pos", F.explode(_tokens("ln", stop_tokens)).alias("tok"))
     shared = (
         tok.select("t", F.explode("toks").alias("tok"))
-        .join(F.broadcast(name_toks), "tok")
+        .join(name_toks, "tok")
         .groupBy("t", "item_pos")
         .agg(F.count(F.lit(1)).alias("n"))
     )
