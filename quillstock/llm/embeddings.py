@@ -1,7 +1,8 @@
 """Near-duplicate vectors by cosine, found with binary codes of randomly rotated vectors.
 
 Vectors that share the sides of enough random planes meet in a bucket; several
-sets of planes make it unlikely that a close pair never meets. In a bucket, a
+sets of planes make it unlikely that a close pair never meets. More vectors take
+more planes, and more planes take more sets. In a bucket, a
 pair's cosine is first estimated from one vector's rotated signs and the other's
 coarsely rounded values. The signs come with a stored correction factor, which
 makes the estimate unbiased and gives its error bound. Only pairs that may reach
@@ -23,7 +24,9 @@ from quillstock.session import materialize
 from quillstock.sources.tables import read_table
 
 MIN_COSINE = 0.9
-TABLES = 8
+MIN_RECALL = 0.95
+"""The share of pairs just at the threshold that meet in a bucket; closer ones meet more often."""
+MIN_TABLES = 8
 BUCKET_ROWS = 256
 """Rows that a bucket holds on average; the number of planes follows from it and the number of vectors."""
 BLOCK_ROWS = 1024
@@ -33,6 +36,15 @@ ERROR_WIDTHS = 4.0
 QUERY_BITS = 4
 
 
+def partition(count: int, least: float, recall: float) -> tuple[int, int]:
+    """The number of planes for so many vectors, and of sets of planes to find pairs of cosine ``least`` with."""
+    if least <= 0:
+        return 0, 1  # planes would part such pairs more often than others
+    planes = max(1, round(math.log2(max(1, count) / BUCKET_ROWS)))
+    meet = (1 - math.acos(min(1.0, least)) / math.pi) ** planes
+    return planes, MIN_TABLES if meet == 1 else max(MIN_TABLES, math.ceil(math.log(1 - recall) / math.log1p(-meet)))
+
+
 def rotation(size: int, seed: int = 11) -> np.ndarray:
     """A random rotation, the same for the same seed."""
     q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((size, size)))
@@ -120,7 +132,7 @@ def _usable() -> Column:
     return F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
 
 
-def near_duplicates(vectors: DataFrame, least: float = MIN_COSINE, tables: int = TABLES) -> DataFrame:
+def near_duplicates(vectors: DataFrame, least: float = MIN_COSINE, recall: float = MIN_RECALL) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors`` (``vec_id, embedding``).
 
     Vectors are linked if their cosine is at least ``least``. ``n_links`` counts
@@ -130,8 +142,9 @@ def near_duplicates(vectors: DataFrame, least: float = MIN_COSINE, tables: int =
     and those with a null id, have no links. Vectors of different lengths are
     never linked. Equal vectors are compared once.
 
-    No pair below the threshold is linked. A pair just at 0.9 is missed with a
-    probability of about 0.08, one at 0.95 with 0.01.
+    No pair below the threshold is linked. However many vectors there are, a pair
+    just at the threshold is found with a probability of at least ``recall``
+    (below 1), and a closer one with a higher one.
     """
     hashes = [F.xxhash64("embedding").alias("hash"), F.xxhash64(F.lit(1), "embedding").alias("check")]
     rows = vectors.select("vec_id", *hashes, (_usable() & F.col("vec_id").isNotNull()).alias("usable"), "embedding")
@@ -139,7 +152,7 @@ def near_duplicates(vectors: DataFrame, least: float = MIN_COSINE, tables: int =
         F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
     )
     distinct = materialize(distinct, "vectors")
-    planes = max(1, round(math.log2(max(1, distinct.count()) / BUCKET_ROWS)))
+    planes, tables = partition(distinct.count(), least, recall)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

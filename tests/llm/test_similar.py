@@ -71,3 +71,17 @@ def test_vectors_equal_comparison_of_all_pairs(spark, monkeypatch):
     assert (got <= links).all() and got.sum() >= 0.9 * links.sum()
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, _ in odd)
     assert embeddings.near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_pairs_at_the_threshold_are_found_with_the_planes_of_a_large_table(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    one, other = np.linalg.qr(rng.standard_normal((600, 64, 2)))[0].transpose(2, 0, 1)
+    vectors = np.concatenate([one, 0.901 * one + np.sqrt(1 - 0.901**2) * other])
+    frame = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(embeddings, "BUCKET_ROWS", len(vectors) / 2**15)  # as for 8 million vectors
+    assert embeddings.near_duplicates(frame).where("n_links > 0").count() >= 0.92 * len(vectors)
+
+
+def test_all_pairs_are_compared_where_planes_would_part_them(spark):
+    frame = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [-1.0, 0.1])], "vec_id long, embedding array<double>")
+    assert [row.n_links for row in embeddings.near_duplicates(frame, -1.0).orderBy("vec_id").collect()] == [2, 2, 2]
