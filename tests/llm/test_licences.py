@@ -1,4 +1,4 @@
-from quillstock.llm.licences import scan
+from quillstock.llm.licences import scan, whole_texts
 
 
 def test_own_licence_and_nearest_folder(spark):
@@ -35,3 +35,20 @@ def test_empty_table_and_clashing_columns(spark):
     assert scan(spark.createDataFrame([], "path string, text string")).count() == 0
     rows = spark.createDataFrame([("x", "plain", "mine", 1)] * 2, "path string, text string, licence string, best int")
     assert [tuple(row) for row in scan(rows).collect()] == [("x", "plain", 1, None, None, None)] * 2
+
+
+def test_whole_licences_headers_and_statements_in_paragraphs(spark):
+    # Made-up files around stored licence texts.
+    whole = {}
+    for licence, text in whole_texts():
+        whole.setdefault(licence, []).append(text)
+    rows = [(f"{licence}/{number}/LICENSE", "Copyright 2020 Someone. All rights reserved.\n\n" + text, licence) for licence, texts in whole.items() for number, text in enumerate(texts)]
+    header = next(text for text in whole["GPL-2.0"] if len(text) < 2000)
+    rows += [
+        ("code.c", "/* code.c\n * " + " ".join(header.split()).replace(", ", ",\n * ") + " */\nint main() {}", "GPL-2.0"),
+        ("about.txt", "many plain words about a book " * 20 + "which is licensed under CC BY-SA 4.0. " + "and more plain words " * 20, "CC-BY-SA-4.0"),
+        ("GPL-3.0/0/part.py", "plain", "GPL-3.0"),
+        ("plain.txt", "the software is free of charge and the terms of the work are in the book", None),
+    ]
+    found = scan(spark.createDataFrame([row[:2] for row in rows], "path string, text string"))
+    assert {row.path: row.licence for row in found.collect()} == {path: licence for path, _, licence in rows}
