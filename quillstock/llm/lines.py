@@ -1,16 +1,17 @@
-"""Remove lines that repeat an earlier line, exactly or but for one character.
-
-Two lines differ by at most one character if they become equal once a character
-is deleted at the same place in one or both. Keys for all such variants would
-be many, so they are made in steps. First each half of a line is deleted: a
-close pair agrees in what is left of one, and most lines find no partner and go
-no further. Then blocks of that half are deleted, and only in a block that alone
-may differ, every character. Lines that share such a variant are all within one
-edit of each other, so a comparison with the earliest of them is enough.
+"""Remove lines that repeat an earlier line, exactly or but for a few characters.
+
+If two lines are a few edits apart and one is cut into one block more than that,
+some block is untouched, and so many edits before it as there are blocks: it
+stands in the other line at most so many places off. Both lines therefore give
+keys for pieces of each block at a few offsets, chosen so that their differences
+cover all such shifts. Lines that share a key are compared, first with the
+earliest of them, then those without a match with all earlier ones.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,9 @@ from quillstock.session import materialize
 from quillstock.sources.tables import read_table
 
 MIN_NEAR_CHARS = 20
-"""Shorter lines count as repeated only if they are equal: one edit may change what they say."""
+"""Shorter lines count as repeated only if they are equal: one edit may change what they say.
+Longer ones may differ by one edit for each so many characters."""
+MAX_EDITS = 4
 
 PLACE = ["doc_id", "text_hash", "line_no"]
 LINE = ["line", "check"]
@@ -33,25 +36,40 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim(F.translate("line_text", "\t\r", "  ")) != "").select(*PLACE, *hashes, "line_text")
 
 
-def _without(text: Column, start: Column, end: Column) -> list[Column]:
-    """What is left of a text on both sides of ``[start, end)``, counted from 0."""
-    return [F.substring(text, F.lit(1), start), F.substring(text, end + 1, F.length(text))]
+def _offsets(shift: int) -> list[int]:
+    """Places from 0 to ``shift`` whose differences are all numbers up to it."""
+    step = max(1, math.ceil(math.sqrt(shift)))
+    return sorted({*range(min(step, shift + 1)), *range(shift, 0, -step)})
+
+
+def _allowed(length: Column, edits: int) -> Column:
+    """How many edits a line of this length may be from another one that isn't shorter."""
+    return F.least(F.lit(edits), F.floor(length / MIN_NEAR_CHARS).cast("int"))
 
 
-def _half_keys(text: Column) -> Column:
-    """Keys of a line without either half: as the shorter or an equal line of a pair, and as the longer one.
+def _keys(text: Column, edits: int) -> Column:
+    """Keys of which any two lines within the allowed number of edits share one.
 
-    Places are counted in the shorter line; the half that is deleted from the
-    longer one has a character more.
+    Blocks are as long as the shortest lines of a range of lengths permit. A line
+    that is barely in a range has the keys of the range below, too.
     """
+    length = F.length(text)
+    lower = length - _allowed(length, edits)
 
-    def key(longer: int, half: int) -> Column:
-        length = F.length(text) - longer
-        middle = F.floor(length / 2).cast("int")
-        left = F.substring(text, middle + longer + 1, length) if half == 0 else F.substring(text, F.lit(1), middle)
-        return F.xxhash64(length, F.lit(half), left)
+    def of(low: int, count: int, high: int | None) -> Column:
+        size = low // (count + 1)
+        keys = []
+        for block in range(count + 1):
+            offsets = _offsets(block)
+            pieces = [F.substring(text, block * size + offset + 1, size - offsets[-1]) for offset in offsets]
+            keys += [F.xxhash64(F.lit(low), F.lit(block), piece) for piece in pieces]
+        within = length >= low if high is None else (length >= low) & (lower < high)
+        return F.when(within, F.array(*keys)).otherwise(F.array().cast("array<bigint>"))
 
-    return F.array(*[key(longer, half) for longer in (0, 1) for half in (0, 1)])
+    full = edits * MIN_NEAR_CHARS
+    lows = [*range(MIN_NEAR_CHARS, full, MIN_NEAR_CHARS), *(full << n for n in range(6))]
+    ranges = zip(lows, [*lows[1:], None], strict=True)
+    return F.array_distinct(F.concat(*[of(low, min(edits, low // MIN_NEAR_CHARS), high) for low, high in ranges]))
 
 
 def _with_partner(rows: DataFrame, label: str) -> DataFrame:
@@ -61,10 +79,10 @@ def _with_partner(rows: DataFrame, label: str) -> DataFrame:
     return rows.join(shared, "key")
 
 
-def _near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``LINE`` of lines that are one edit away from an earlier one, with ``earlier``, the first place of the earliest such."""
-    halves = distinct.where("keys is not null").select(*LINE, "first", F.posexplode("keys").alias("side", "key"))
-    paired = materialize(_with_partner(halves, "line-halves"), "line-pairs")
+def _near(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
+    """``LINE`` of lines that are a few edits away from an earlier one."""
+    keyed = distinct.where("keys is not null").select(*LINE, "first", F.explode("keys").alias("key"))
+    paired = materialize(_with_partner(keyed, "line-keys"), "line-pairs")
     # Fetch the texts of the lines that have a partner, by document.
     wanted = paired.select(*LINE, "first").distinct().groupBy("first.doc_id", "first.text_hash").agg(
         F.collect_list(F.struct(*LINE, "first")).alias("lines")
@@ -76,65 +94,44 @@ def _near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     texts = found.select("l.*", F.get("all", F.col("l.first.line_no")).alias("line_text")).dropDuplicates(LINE)
     texts = materialize(texts, "line-texts")
 
-    # The half that may differ, its start and end counted in the shorter line of a pair.
-    longer = F.floor(F.col("side") / 2).cast("int")
-    length = F.length("line_text") - longer
-    middle = F.floor(length / 2).cast("int")
-    first_half = F.col("side") % 2 == 0
-    start = F.when(first_half, 0).otherwise(middle)
-    part = F.substring("line_text", start + 1, F.when(first_half, middle).otherwise(length - middle) + longer)
-    rows = paired.select(*LINE, "side", "key").join(texts, LINE).select(*LINE, "first", longer.alias("longer"), "key", part.alias("part"))
-    size = F.length("part") - F.col("longer")
-    rows = rows.withColumn("width", F.greatest(F.lit(1), F.ceil(F.sqrt(size)).cast("int")))
-
-    def without_block(i: Column) -> Column:
-        begin, end = i * F.col("width"), F.least((i + 1) * F.col("width"), size) + F.col("longer")
-        kept = F.substring("part", begin + 1, end - begin)
-        return F.struct(F.xxhash64("key", i, *_without(F.col("part"), begin, end)).alias("key"), kept.alias("part"))
-
-    blocks = F.transform(F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(size / F.col("width")).cast("int") - 1)), without_block)
-    rows = _with_partner(rows.select(*LINE, "first", "longer", F.inline(blocks)), "line-blocks")
-
-    # In the shorter line a character is missing, in the longer one it is deleted; equal lengths differ in one character.
-    def without_char(kind: str, deleted: int) -> Column:
-        last = F.length("part") - deleted
-        places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-        return F.transform(places, lambda i: F.xxhash64("key", F.lit(kind), i, *_without(F.col("part"), i, i + deleted)))
-
-    variants = F.when(F.col("longer") == 1, without_char("gap", 1)).otherwise(F.concat(without_char("gap", 0), without_char("other", 1)))
-    rows = rows.select(*LINE, "first", F.explode(variants).alias("variant"))
-    rows = materialize(rows, "line-variants")
-    earliest = rows.groupBy("variant").agg(F.min(F.struct("first", *LINE)).alias("earliest"), F.count("*").alias("_n")).where("_n > 1")
-    pairs = rows.join(earliest, "variant").where(F.col("earliest.first") < F.col("first"))
-    pairs = pairs.groupBy(*LINE).agg(F.min("earliest").alias("earliest"))
     other = texts.select(F.col("line").alias("_line"), F.col("check").alias("_check"), F.col("line_text").alias("other_text"))
-    pairs = pairs.join(texts.select(*LINE, "line_text"), LINE).join(
-        other, (F.col("earliest.line") == F.col("_line")) & (F.col("earliest.check") == F.col("_check"))
-    )
-    close = F.levenshtein("line_text", "other_text", 1).between(0, 1)
-    return pairs.where(close).select(*LINE, F.col("earliest.first").alias("earlier"))
+    shorter = F.least(F.length("line_text"), F.length("other_text"))
+
+    def close(pairs: DataFrame, label: str) -> DataFrame:
+        pairs = pairs.distinct().join(texts.select(*LINE, "line_text"), LINE).join(other, ["_line", "_check"])
+        distance = F.levenshtein("line_text", "other_text", edits)
+        return materialize(pairs.where(distance.between(0, _allowed(shorter, edits))).select(*LINE).distinct(), label)
+
+    earliest = paired.groupBy("key").agg(F.min(F.struct("first", *LINE)).alias("earliest"))
+    with_first = paired.join(earliest, "key").where(F.col("earliest.first") < F.col("first"))
+    found = close(with_first.select(*LINE, F.col("earliest.line").alias("_line"), F.col("earliest.check").alias("_check")), "line-near-first")
+    rest = with_first.join(found, LINE, "left_anti").select(*LINE, "first", "key", "earliest")
+    earlier = paired.select("key", F.col("first").alias("_first"), F.col("line").alias("_line"), F.col("check").alias("_check"))
+    rest = rest.join(earlier, "key").where((F.col("_first") < F.col("first")) & (F.col("_first") > F.col("earliest.first")))
+    return found.unionByName(close(rest.select(*LINE, "_line", "_check"), "line-near"))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """The places of all lines that repeat an earlier one: ``doc_id, text_hash, line_no, near``.
 
-    A line repeats another if they are equal or, from 20 characters on, one
-    inserted, deleted or replaced character apart (``near``). Lines are in
+    A line repeats another if they are equal or a few inserted, deleted or
+    replaced characters apart (``near``): one for every 20 characters of the
+    shorter line, and at most ``edits`` (1 to 20). Lines are in
     order of ``doc_id``, null first, and of their number from 0; all are judged
     on the input, not on what is left. Blank lines never count as repeated. A
     null text has no lines. Rows that agree in id and text are one document.
     """
+    if not 1 <= edits <= MIN_NEAR_CHARS:
+        raise ValueError(f"edits must be from 1 to {MIN_NEAR_CHARS}")
     lines = _lines(docs)
-    keys = F.when(F.length("line_text") >= MIN_NEAR_CHARS, _half_keys(F.col("line_text")))
-    keyed = lines.select(*LINE, F.struct(*PLACE).alias("place"), *[F.get(keys, F.lit(i)).alias(f"k{i}") for i in range(4)])
-    distinct = keyed.groupBy(*LINE).agg(
-        F.min("place").alias("first"), F.max("place").alias("last"), *[F.max(f"k{i}").alias(f"k{i}") for i in range(4)]
+    keys = F.when(F.length("line_text") >= MIN_NEAR_CHARS, _keys(F.col("line_text"), edits)).alias("keys")
+    distinct = lines.select(*LINE, F.struct(*PLACE).alias("place"), keys).groupBy(*LINE).agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), F.first("keys").alias("keys")
     )
-    distinct = distinct.select(*LINE, "first", "last", F.when(F.col("k0").isNotNull(), F.array("k0", "k1", "k2", "k3")).alias("keys"))
     distinct = materialize(distinct, "lines")
-    near = _near(docs, distinct)
-    repeated = distinct.join(near, LINE, "left").where("earlier is not null or last != first")
-    repeated = materialize(repeated.select(*LINE, "first", F.col("earlier").isNotNull().alias("near")), "lines-repeated")
+    near = _near(docs, distinct, edits).withColumn("near", F.lit(True))
+    repeated = distinct.join(near, LINE, "left").where("near or last != first")
+    repeated = materialize(repeated.select(*LINE, "first", F.coalesce("near", F.lit(False)).alias("near")), "lines-repeated")
     return (
         lines.select(*PLACE, *LINE)
         .join(repeated, LINE)
@@ -143,13 +140,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeated(docs: DataFrame) -> DataFrame:
+def remove_repeated(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """``docs`` without repeated lines in ``text``, and with ``n_lines`` and ``n_removed``.
 
     All rows stay; a document of which every line is repeated has an empty text.
-    A null text stays null. Columns already called so are replaced.
+    A null text stays null. Columns already called so are replaced. Lines up to
+    ``edits`` characters apart count as repeated, as in ``repeated_lines``.
     """
-    removed = repeated_lines(docs).groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("_removed"))
+    removed = repeated_lines(docs, edits).groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("_removed"))
     removed = removed.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
     rows = docs.drop("n_lines", "n_removed").join(removed.hint("shuffle_hash"), same, "left")

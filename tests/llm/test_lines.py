@@ -1,17 +1,20 @@
 import random
 
+import pytest
+
 from quillstock.llm.lines import MIN_NEAR_CHARS, remove_repeated
 
 
-def one_edit(a: str, b: str) -> bool:
-    if len(a) > len(b):
-        a, b = b, a
-    if len(b) - len(a) > 1:
+def within(a: str, b: str, edits: int) -> bool:
+    """Whether so many edits make the lines equal."""
+    if abs(len(a) - len(b)) > edits:
         return False
-    return any(a[:i] + a[i + (len(a) == len(b)) :] == b[:i] + b[i + 1 :] for i in range(len(b)))
+    at = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
+    a, b = a[at:], b[at:]
+    return a == b or edits > 0 and any(within(x, y, edits - 1) for x, y in ((a[1:], b), (a, b[1:]), (a[1:], b[1:])))
 
 
-def expected(rows: list[tuple[int, str | None]]) -> dict[int, str | None]:
+def expected(rows: list[tuple[int, str | None]], edits: int) -> dict[int, str | None]:
     """Every line against every earlier one."""
     seen: list[str] = []
     out = {}
@@ -22,7 +25,7 @@ def expected(rows: list[tuple[int, str | None]]) -> dict[int, str | None]:
         kept = []
         for line in text.split("\n"):
             near = len(line) >= MIN_NEAR_CHARS
-            repeats = line.strip() and any(line == s or near and len(s) >= MIN_NEAR_CHARS and one_edit(line, s) for s in seen)
+            repeats = line.strip() and any(line == s or near and len(s) >= MIN_NEAR_CHARS and within(line, s, min(edits, len(line) // 20, len(s) // 20)) for s in seen)
             if not repeats:
                 kept.append(line)
             if line.strip():
@@ -31,22 +34,23 @@ def expected(rows: list[tuple[int, str | None]]) -> dict[int, str | None]:
     return out
 
 
-def edited(line: str, rng: random.Random) -> str:
-    for _ in range(rng.choice([0, 1, 1, 1, 2])):
+def edited(line: str, rng: random.Random, edits: int) -> str:
+    for _ in range(rng.choice([0, 1, 1, 1, 2, edits, edits + 1])):
         i = rng.randrange(len(line))
         line = line[:i] + rng.choice(["", "é", "a", line[i] * 2]) + line[i + 1 :]
     return line
 
 
-def test_matches_comparison_of_all_pairs(spark):
-    # Made-up lines over few letters, so that many differ in one character.
+@pytest.mark.parametrize("edits", [1, 4])
+def test_matches_comparison_of_all_pairs(spark, edits):
+    # Made-up lines over few letters, so that many differ in a few characters.
     rng = random.Random(5)
-    base = ["".join(rng.choices("ab é", k=rng.randint(18, 45))) + "z" for _ in range(25)]
-    rows = [(i, "\n".join(edited(rng.choice(base), rng) for _ in range(rng.randint(1, 6)))) for i in range(120)]
+    base = ["".join(rng.choices("ab é", k=rng.randint(18, 45 * edits))) + "z" for _ in range(25)]
+    rows = [(i, "\n".join(edited(rng.choice(base), rng, edits) for _ in range(rng.randint(1, 6)))) for i in range(120)]
     rows += [(1000, None), (1001, ""), (1002, "\n\n"), (1003, "short"), (1004, "short\nshorn\n\tshort")]
     rows += [(1005, "x" * 30000 + "y"), (1006, "x" * 30000 + "z"), (1007, "x" * 30000 + "zz")]
-    found = remove_repeated(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {row.doc_id: row.text for row in found.collect()} == expected(rows)
+    found = remove_repeated(spark.createDataFrame(rows, "doc_id long, text string"), edits)
+    assert {row.doc_id: row.text for row in found.collect()} == expected(rows, edits)
 
 
 def test_odd_rows(spark):
@@ -61,3 +65,10 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert remove_repeated(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_copy_with_a_changed_word_goes(spark):
+    # Made-up text.
+    line = "the river boats leave the old harbour every morning at {} and come back before the evening bells"
+    found = remove_repeated(spark.createDataFrame([(1, line.format("nine")), (2, line.format("five"))], "doc_id long, text string"))
+    assert [row.n_removed for row in found.orderBy("doc_id").collect()] == [0, 1]
