@@ -11,28 +11,20 @@ blocks at once or any document alone.
 
 from __future__ import annotations
 
-import os
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from quillstock.llm.bpe import WORD_END, split_at_space, vocabulary_path
+from quillstock.llm import encoder
+from quillstock.llm.bpe import vocabulary_path
 from quillstock.session import run_folder
 from quillstock.sources.tables import read_table
 
 END_ID = 1
 BLOCK_WORDS = 1 << 18
-DOCS_AT_ONCE = 512
-KNOWN_AT_ONCE = 1_000_000
-"""Encoded words that a process keeps before it starts afresh; about 200 MB."""
 #: Ids in a word, by selector; each gets 60 // count bits.
 COUNTS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
 FILE_SCHEMA = (
@@ -47,18 +39,19 @@ def pack(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     document ends. Each word takes the most ids that fit its bits.
     """
     n = len(ids)
-    places = np.arange(n, dtype=np.int64)
-    end = np.repeat(ends, np.diff(ends, prepend=0))
+    places = np.arange(n, dtype=np.int32)
+    end = np.repeat(ends.astype(np.int32), np.diff(ends, prepend=0))
     values = ids.astype(np.uint64)
+    bits = np.frexp(ids.astype(np.float64))[1].astype(np.uint8)
     selector = np.zeros(n, np.int8)
     # If more ids fit fewer bits, fewer ids fit more bits: only places that passed can pass the next selector.
-    passed, highest = places, ids
+    passed, highest = places, bits
     for s, count in enumerate(COUNTS[1:], 1):
         for ahead in range(COUNTS[s - 1], count):
             later = passed + ahead
             inside = later < end[passed]
-            highest = np.maximum(highest, np.where(inside, ids[np.minimum(later, n - 1)], 0))
-        fits = highest >> np.uint64(60 // count) == 0
+            highest = np.maximum(highest, bits[np.minimum(later, n - 1)] * inside)
+        fits = highest <= 60 // count
         passed, highest = passed[fits], highest[fits]
         if not len(passed):
             break
@@ -102,68 +95,6 @@ def unpack(words: np.ndarray, word_offsets: np.ndarray, n_tokens: np.ndarray) ->
     return ids
 
 
-#: Cuts a stretch after its letters, where no word or contraction of a vocabulary goes on.
-_PIECE = regex.compile(r"\P{L}*\p{L}+|\P{L}+")
-#: Accents apart from their letters, or that lower case sets apart, may join the signs after them.
-_ACCENT = regex.compile(r"[\p{M}İ]")
-
-
-class ChunkEncoder:
-    """Encodes texts with the ``tokenizers`` library, each word once while it is remembered.
-
-    Texts are cut at white space and after letters. This holds for vocabularies
-    whose words never contain white space or letters followed by others.
-    """
-
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process for each core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
-        self.known: dict[str, bytes] = {}
-
-    def _is_whole(self, chunk: str) -> bool:
-        return any(token in chunk for token in self.special) or not chunk.isascii() and _ACCENT.search(chunk) is not None
-
-    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Encode words in one go and cut the ids after each token that ends a word."""
-        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) == len(words):
-            data = ids.tobytes()
-            yield from ((word, data[4 * a : 4 * b]) for word, a, b in zip(words, [0, *ends.tolist()], ends.tolist(), strict=False))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers."""
-        rows = [split_at_space(text or "") for text in texts]
-        known = self.known
-        if len(known) > KNOWN_AT_ONCE:
-            known.clear()
-        new = set(chain.from_iterable(rows)).difference(known)
-        cut = {chunk: _PIECE.findall(chunk) for chunk in new if not chunk.isalpha() and not self._is_whole(chunk)}
-        cut = {chunk: parts for chunk, parts in cut.items() if len(parts) > 1}
-        pieces = new.difference(cut).union(set(chain.from_iterable(cut.values())).difference(known))
-        words = [piece for piece in pieces if piece.isalpha() and "İ" not in piece]  # whose lower case has an accent apart
-        for at in range(0, len(words), 256):
-            known.update(self._encode_words(words[at : at + 256]))
-        rest = [piece for piece in pieces if piece not in known]
-        found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-        known.update((piece, array("I", x.ids).tobytes()) for piece, x in zip(rest, found, strict=True))
-        ids = known.__getitem__
-        known.update([(chunk, b"".join(map(ids, parts))) for chunk, parts in cut.items()])
-        return [b"".join(map(ids, row)) for row in rows]
-
-
-@lru_cache(maxsize=2)
-def load(path: str) -> ChunkEncoder:
-    """The encoder for the vocabulary at ``path``, built once in each Python process."""
-    return ChunkEncoder(path)
-
-
 def write(docs: DataFrame, folder: str, vocabulary: str | None = None, end_id: int = END_ID) -> None:
     """Write the token ids of every whole text, each followed by ``end_id``, to a new ``folder``.
 
@@ -172,34 +103,30 @@ def write(docs: DataFrame, folder: str, vocabulary: str | None = None, end_id: i
     reads the rows an extra time, which would otherwise encode every text twice.
     """
     path = vocabulary or vocabulary_path()
-    last = np.array([end_id], "<u4").tobytes()
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load(path)
+        encode_texts = encoder.load(path).encode_with_end
         names = ["part", "first", "doc_ids", "n_tokens", "word_offsets", "words"]
         first = 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, DOCS_AT_ONCE):
-                rows = batch.slice(at, DOCS_AT_ONCE)
-                found = [ids + last for ids in encoder.encode(rows.column("text").to_pylist())]
-                ends = np.cumsum([len(ids) // 4 for ids in found])
-                counts = np.diff(ends, prepend=0)
-                words, offsets = pack(np.frombuffer(b"".join(found), "<u4"), ends)
-                cuts = (np.flatnonzero(np.diff(offsets[1:] // BLOCK_WORDS, prepend=0)) + 1).tolist()
-                for a, b in zip([0, *cuts], [*cuts, rows.num_rows], strict=True):
-                    if a == b:
-                        continue
-                    doc_ids = rows.column("doc_id").slice(a, b - a)
-                    block = [
-                        rows.column("part").slice(0, 1), pa.array([first], pa.int64()),
-                        pa.array([doc_ids.to_pylist()], pa.list_(doc_ids.type)),
-                        pa.array([counts[a:b]], pa.list_(pa.int64())),
-                        pa.array([offsets[a : b + 1] - offsets[a]], pa.list_(pa.int64())),
-                        pa.array([words[offsets[a] : offsets[b]].tobytes()], pa.binary()),
-                    ]
-                    first += int(counts[a:b].sum())
-                    yield pa.record_batch(block, names)
+        for rows in encoder.in_parts(batches):
+            ids, ends = encode_texts(rows.column("text"), end_id)
+            counts = np.diff(ends, prepend=0)
+            words, offsets = pack(ids, ends)
+            cuts = (np.flatnonzero(np.diff(offsets[1:] // BLOCK_WORDS, prepend=0)) + 1).tolist()
+            for a, b in zip([0, *cuts], [*cuts, rows.num_rows], strict=True):
+                if a == b:
+                    continue
+                doc_ids = rows.column("doc_id").slice(a, b - a)
+                block = [
+                    rows.column("part").slice(0, 1), pa.array([first], pa.int64()),
+                    pa.array([doc_ids.to_pylist()], pa.list_(doc_ids.type)),
+                    pa.array([counts[a:b]], pa.list_(pa.int64())),
+                    pa.array([offsets[a : b + 1] - offsets[a]], pa.list_(pa.int64())),
+                    pa.array([words[offsets[a] : offsets[b]].tobytes()], pa.binary()),
+                ]
+                first += int(counts[a:b].sum())
+                yield pa.record_batch(block, names)
 
     dealt = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     blocks = dealt.withColumn("part", F.spark_partition_id()).mapInArrow(encode, FILE_SCHEMA.format(id_type=id_type))
