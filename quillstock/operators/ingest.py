@@ -50,14 +50,14 @@ def with_month(df: DataFrame, date_col: str = "transaction_date") -> DataFrame:
 
 
 def new_entries(batch: DataFrame, stored: DataFrame, key: str = "entry_id") -> DataFrame:
-    """Rows of ``batch`` whose key is not stored yet.
+    """Rows of ``batch`` whose key is not stored yet; both sides carry ``month``.
 
-    Both sides carry ``month`` (an entry's month never changes), so the join on
-    (key, month) lets dynamic partition pruning read only the months the batch
-    touches.
+    An entry's month never changes, so only the months of the batch are read:
+    their list, one value for each calendar month, becomes a partition filter of
+    the stored side. ``batch`` is read twice.
     """
-    existing = stored.select(key, "month")
-    return batch.join(existing, [key, "month"], "left_anti")
+    months = [row.month for row in batch.select("month").distinct().collect()]
+    return batch.join(stored.where(F.col("month").isin(months)).select(key), key, "left_anti")
 
 
 def ingest_order_lines(lines: DataFrame, bucket_width: int = 1 << 16) -> tuple[DataFrame, DataFrame]:

@@ -47,9 +47,9 @@ class Store:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
 
-    def append_new(self, name: str, df: DataFrame) -> None:
-        """Append the rows that the table doesn't hold yet, so that a repeated batch adds none."""
-        self.append(name, df.exceptAll(self.read(name).select(*df.columns)) if self.exists(name) else df)
+    def append_new(self, name: str, df: DataFrame, key: str) -> None:
+        """Append the rows whose ``key`` the table doesn't hold yet, so that a repeated batch adds none."""
+        self.append(name, df.join(self.read(name).select(key), key, "left_anti") if self.exists(name) else df)
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         r = self.spark.read
