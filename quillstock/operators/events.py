@@ -78,18 +78,18 @@ def _key() -> F.Column:
     return F.struct("seq", "pos")
 
 
-def agent_status(events: DataFrame) -> DataFrame:
-    """Current status, last thought and last tool per (session, agent).
+def agent_status(events: DataFrame, order: tuple[str, ...] = ("seq", "pos")) -> DataFrame:
+    """Current status, last thought and last tool per (session, agent), by the newest events in ``order``.
 
-    Every part is a max over (seq, pos)-keyed structs, so it is a plain
+    Every part is a max over structs that begin with the order, so it is a plain
     aggregation that also runs on a stream in update mode.
     """
     state = F.col("state")
     thought = F.when(state == "thinking", F.substring("content", 1, 16)).when(state == "done", F.lit("✓"))
     g = events.groupBy("session_id", "agent").agg(
-        F.max(F.when(state.isin("thinking", "tool_use", "done"), F.struct("seq", "pos", "state"))).alias("s"),
-        F.max(F.when(state.isin("thinking", "done"), F.struct("seq", "pos", thought.alias("v")))).alias("t"),
-        F.max(F.when(state == "tool_use", F.struct("seq", "pos", F.substring("tool_name", 1, 18).alias("v")))).alias("u"),
+        F.max(F.when(state.isin("thinking", "tool_use", "done"), F.struct(*order, "state"))).alias("s"),
+        F.max(F.when(state.isin("thinking", "done"), F.struct(*order, thought.alias("v")))).alias("t"),
+        F.max(F.when(state == "tool_use", F.struct(*order, F.substring("tool_name", 1, 18).alias("v")))).alias("u"),
         F.count(F.lit(1)).alias("events"),
     )
     return g.select(

@@ -21,13 +21,19 @@ DELIVERED = (
 )
 
 
-def event_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Valid events of log-line files under ``source`` (JSON lines of log_name, line_no, line), as a stream."""
+def event_stream(
+    spark: SparkSession, source: str, files_per_trigger: int | None = None, with_mark: bool = False
+) -> DataFrame:
+    """Valid events of log-line files under ``source`` (JSON lines of log_name, line_no, line), as a stream.
+
+    ``with_mark`` adds ``mark``, a hash of the whole line.
+    """
     reader = spark.readStream.schema(LINE_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     lines = reader.json(source)
-    return valid_event_lines(lines).select("log_name", "line_no", *[F.col(f"ev.{c}").alias(c) for c in DELIVERED[2:]])
+    mark = [F.xxhash64("line").alias("mark")] if with_mark else []
+    return valid_event_lines(lines).select("log_name", "line_no", *[F.col(f"ev.{c}").alias(c) for c in DELIVERED[2:]], *mark)
 
 
 def start_tail(

@@ -52,4 +52,4 @@ class BatchSink:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return self.spark.createDataFrame([], f"{schema}, batch_id bigint, attempt string")
-        return rows.join(F.broadcast(self.commits()), ["batch_id", "attempt"], "left_semi")
+        return rows.join(self.commits(), ["batch_id", "attempt"], "left_semi")
