@@ -25,6 +25,12 @@ def mdy_date(c: Column | str) -> Column:
     return F.when(c.rlike(r"^\d{1,2}/\d{1,2}/\d{2}$"), F.try_to_date(c, "M/d/yy"))
 
 
+def utc_date(c: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
 # Supplier lead time in calendar days by quantity band: up to 10 units
 # ships the same day, up to 100 the next day, up to 1000 in four days,
 # and anything larger in seven.

@@ -126,8 +126,8 @@ def persona_outcomes(negotiations: DataFrame, turns: DataFrame, max_rounds: int
     )
 
 
-def decision_examples(negotiations: DataFrame, turns: DataFrame) -> DataFrame:
-    """Tagged customer rounds with persona fields and the company message just before each."""
+def decision_examples(turns: DataFrame) -> DataFrame:
+    """Tagged customer rounds with the persona stated on them and the company message just before each."""
     t = distinct_turns(turns)
     # The company message before a turn is the latest earlier company turn: the greatest
     # (turn, text) among earlier company turns, found per bucket of turns.
@@ -141,17 +141,17 @@ def decision_examples(negotiations: DataFrame, turns: DataFrame) -> DataFrame:
         decision_of(F.col("text")).isNotNull()
     )
     # Missing persona values become one explicit level of their own.
-    persona = negotiations.select(
-        "conv_id",
+    persona = t.select(
+        "conv_id", "turn",
         *[F.coalesce(F.nullif(norm_key(c), F.lit("")), F.lit("(none)")).alias(c) for c in ("mood", "job", "event", "need_size")],
     )
-    return tagged.join(persona, "conv_id").select(
+    return tagged.join(persona, ["conv_id", "turn"]).select(
         "conv_id", "turn", "decision", "mood", "job", "event", "need_size",
         F.coalesce(F.col("company_text"), F.lit("")).alias("company_text"),
     )
 
 
-def decision_model(negotiations: DataFrame, turns: DataFrame, holdout_mod: int = 5) -> DataFrame:
+def decision_model(turns: DataFrame, holdout_mod: int = 5) -> DataFrame:
     """Predict held-out customers' decisions from persona and the company's preceding message.
 
     A multinomial logistic regression over hashed words of the company message
@@ -163,7 +163,7 @@ def decision_model(negotiations: DataFrame, turns: DataFrame, holdout_mod: int =
     from pyspark.ml.feature import HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    ex = decision_examples(negotiations, turns).withColumn(
+    ex = decision_examples(turns).withColumn(
         "label", F.when(F.col("decision") == "ACCEPT", 0.0).when(F.col("decision") == "COUNTER", 1.0).otherwise(2.0)
     )
     held = (F.col("conv_id") % holdout_mod) == 0

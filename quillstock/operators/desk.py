@@ -9,7 +9,7 @@ from quillstock.operators import admission as A
 from quillstock.operators import ledger as L
 from quillstock.operators.conversations import negotiation_outcomes, render_conversations
 from quillstock.operators.replies import FALLBACK_REPLY, redact, render_reply
-from quillstock.operators.requests import effective_dates, first_per_key
+from quillstock.operators.requests import effective_dates, extract_order_lines, first_per_key
 from quillstock.functions.text import norm_key
 from quillstock.session import materialize
 from quillstock.sources.store import Store
@@ -71,17 +71,42 @@ def book_orders(store: Store, order_lines: DataFrame, catalog: DataFrame) -> Dat
     )
 
 
+# Numbers for the lines of one request; a text has fewer.
+LINES_PER_REQUEST = 1 << 20
+
+
+def lines_from_requests(requests: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Order lines read from the requests' texts, dated by the requests' effective dates and numbered by request and line.
+
+    Lines that the desk has recorded as restocks of its own, under the same
+    request and line number, are left out.
+    """
+    restocks = order_lines.where("kind = 'restock'").select("request_id", "line_no")
+    return (
+        extract_order_lines(requests)
+        .where("has_lines")
+        .join(restocks, ["request_id", "line_no"], "left_anti")
+        .join(effective_dates(requests), "request_id")
+        .select(
+            (F.col("request_id") * LINES_PER_REQUEST + F.col("line_no")).alias("seq"), "request_id", "line_no",
+            F.lit("order").alias("kind"), "description", "quantity", "unit", F.col("effective_date").alias("as_of_date"),
+        )
+    )
+
+
 def process_requests(
     requests: DataFrame, catalog: DataFrame, stock_levels: DataFrame, ledger: DataFrame, order_lines: DataFrame
 ) -> DataFrame:
     """Run a batch of requests: restocks against cash, then sales against stock, replies and balances.
 
-    Restock lines are admitted against the committed ledger first and booked;
+    Order lines are read from the requests' texts. The restock lines among
+    ``order_lines`` are admitted against the committed ledger first and booked;
     order lines are then admitted against the ledger including those
     purchases. Each request gets its nested order result, a customer reply
     built from it (internal terms removed), and cash and stock value after it.
     """
     restocks = A.restock_detail(order_lines, catalog, ledger)
+    order_lines = lines_from_requests(requests, order_lines)
     after_restocks = with_bookings(ledger, A.purchase_rows(restocks))
     # Outcomes and bookings both read the admission result: keep it in the shared folder, once.
     detail = materialize(A.fulfil_detail(order_lines, catalog, after_restocks), "order-detail")

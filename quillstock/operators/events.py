@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillstock.functions.dates import utc_date
 from quillstock.functions.json import is_single_object
 from quillstock.operators.prefix import prior_max, running_totals
 from quillstock.operators.replies import humanize, strip, valid_event_lines
@@ -266,7 +267,7 @@ def approx_daily_sessions(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: exact event count and approximate distinct sessions and (session, agent) pairs."""
     events, _ = ingest_transcripts(lines)
     e = events.filter(F.col("ts").isNotNull())
-    return e.groupBy(F.to_date("ts").alias("day")).agg(
+    return e.groupBy(utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("sessionId", rsd).alias("sessions"),
         F.approx_count_distinct(F.concat_ws("\u0001", "sessionId", "agent"), rsd).alias("agent_sessions"),
@@ -277,7 +278,7 @@ def event_log_records(events: DataFrame) -> DataFrame:
     """Events shaped as log objects: absent fields are null, and JSON writers leave nulls out."""
     return events.select(
         "seq",
-        F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("timestamp"),
+        F.date_format(F.to_utc_timestamp("ts", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("timestamp"),
         F.col("session_id").alias("sessionId"),
         F.concat(F.substring(F.md5(F.concat_ws("/", "session_id", "seq", "pos")), 1, 16), F.lit("-"),
                  F.lpad(F.col("pos").cast("string"), 2, "0")).alias("uuid"),
@@ -318,3 +319,32 @@ def write_event_log(events: DataFrame, store, name: str = "event_log", mode: str
 def read_written_log(store, name: str = "event_log") -> DataFrame:
     """The JSON-lines log read back with its declared schema."""
     return store.spark.read.schema(LOG_SCHEMA).json(store.path(name))
+
+
+# Steps after which an agent has to stop; other agents have the default.
+STEP_LIMITS = {"orchestrator": 15, "customer": 4}
+DEFAULT_STEP_LIMIT = 8
+
+
+def agent_runs(steps: DataFrame) -> DataFrame:
+    """Each agent's runs within a session, and how they ended: answered, out of steps, or broken off.
+
+    A run begins where the step number doesn't grow.
+    """
+    of_agent = Window.partitionBy("session_id", "agent").orderBy("seq")
+    calls = F.coalesce("tool_calls", F.array())
+    final = F.exists(calls, lambda c: F.coalesce(c["name"] == "final_answer", F.lit(False)))
+    begins = F.coalesce(F.col("step_number") > F.lag("step_number").over(of_agent), F.lit(False))
+    rows = steps.select(
+        "session_id", "agent", "seq", "ts", "step_number", F.size(calls).alias("calls"),
+        (F.coalesce("is_final_answer", F.lit(False)) | final).alias("answers"), (~begins).cast("int").alias("begins"),
+    ).withColumn("run", F.sum("begins").over(of_agent))
+    limit = F.lit(DEFAULT_STEP_LIMIT)
+    for agent, most in STEP_LIMITS.items():
+        limit = F.when(F.col("agent") == agent, most).otherwise(limit)
+    runs = rows.groupBy("session_id", "agent", "run").agg(
+        F.min("seq").alias("first_seq"), F.count("*").alias("steps"), F.sum("calls").cast("bigint").alias("tool_calls"),
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.max("step_number").alias("last_step"), F.max("answers").alias("answered"),
+    )
+    outcome = F.when(F.col("answered"), "answered").when(F.col("last_step") >= limit, "out_of_steps").otherwise("broken_off")
+    return runs.select("first_seq", "session_id", "agent", "steps", "tool_calls", "started_at", "ended_at", outcome.alias("outcome"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillstock.functions.dates import iso_date
+from quillstock.functions.dates import iso_date, utc_date
 from quillstock.functions.text import strip_unicode
 
 TYPES = ("stock_orders", "sales")
@@ -38,7 +38,7 @@ def ingest_ledger(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("price").cast("decimal(18,2)").alias("price"),
         F.col("_date").alias("transaction_date"),
         "recorded_at",
-        F.greatest(F.datediff(F.to_date("recorded_at"), F.col("_date")), F.lit(0)).cast("int").alias("late_days"),
+        F.greatest(F.datediff(utc_date("recorded_at"), F.col("_date")), F.lit(0)).cast("int").alias("late_days"),
         F.coalesce(F.col("units") <= 0, F.lit(False)).alias("nonpositive"),
     )
     quarantine = rows.filter(F.col("reason").isNotNull()).drop("_date")

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillstock.functions.dates import iso_date, mdy_date
+from quillstock.functions.dates import iso_date, mdy_date, utc_date
 from quillstock.operators.prefix import running_totals
 
 DEFAULT_AS_OF = dt.date(2025, 6, 30)
@@ -401,7 +401,7 @@ def late_ledger_report(ledger: DataFrame) -> DataFrame:
         F.first("txn_date").alias("txn_date"),
         F.min("recorded_at").alias("recorded_at"),
     )
-    lag = F.datediff(F.to_date(F.col("recorded_at")), F.col("txn_date"))
+    lag = F.datediff(utc_date("recorded_at"), F.col("txn_date"))
     per_entry = per_entry.withColumn("lag", lag)
     return per_entry.groupBy(F.trunc("txn_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("movements"),

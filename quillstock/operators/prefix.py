@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillstock.session import materialize
+
 
 def running_totals(
     df: DataFrame,
@@ -89,3 +91,19 @@ def prior_sums_by_key(df: DataFrame, key: str, order: Sequence[str], value: str,
     return joined.withColumn(out, (F.col("_before") + F.col("_inside")).cast("bigint")).drop(
         "_bucket", "_before", "_inside"
     )
+
+
+def prior_sums(df: DataFrame, key: str, order: Sequence[str], value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over earlier rows of the same ``key``, in ``order``, which has no ties.
+
+    Rows are dealt to parts by ranges of the order and written to the shared
+    folder once. A window runs inside each part of a key and another over the
+    parts' totals, so one very large key is spread over many tasks.
+    """
+    dealt = materialize(df.repartitionByRange(key, *order).withColumn("_part", F.spark_partition_id()), "running-sum")
+    before = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = dealt.groupBy(key, "_part").agg(F.sum(value).alias("_total"))
+    totals = totals.select(key, "_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(key, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = dealt.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0))).join(totals, [key, "_part"])
+    return rows.withColumn(out, F.col("_before") + F.col("_inside")).drop("_part", "_before", "_inside")

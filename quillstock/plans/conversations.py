@@ -48,4 +48,4 @@ def persona_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def decision_model(spark: SparkSession, root: str) -> DataFrame:
     """Held-out decision predictions."""
-    return C.decision_model(_t(spark, root, "negotiations"), _t(spark, root, "negotiation_turns"))
+    return C.decision_model(_t(spark, root, "haggle_turns"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quillstock.operators import admission as A
 from quillstock.operators import matching as M
 from quillstock.operators import pricing as P
+from quillstock.sources.store import Store
 from quillstock.sources.tables import read_table
 
 # Unicode white space for DuckDB's regular expressions.
@@ -154,16 +155,16 @@ def quote_vs_price(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fulfil_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Sale admission outcome of every order line."""
+    """Sale admission outcome of every order line; the sales are booked in a new store."""
     return A.fulfil_orders(
-        _t(spark, root, "order_lines"), _t(spark, root, "catalog_items"), _t(spark, root, "ledger_entries")
+        _t(spark, root, "order_lines"), _t(spark, root, "catalog_items"), _t(spark, root, "ledger_entries"), Store.create(spark, "sales")
     )
 
 
 def approve_restocks(spark: SparkSession, root: str) -> DataFrame:
-    """Restock approval against the shared cash account."""
+    """Restock approval against the shared cash account; the purchases are booked in a new store."""
     return A.approve_restocks(
-        _t(spark, root, "order_lines"), _t(spark, root, "catalog_items"), _t(spark, root, "ledger_entries")
+        _t(spark, root, "order_lines"), _t(spark, root, "catalog_items"), _t(spark, root, "ledger_entries"), Store.create(spark, "restocks")
     )
 
 
