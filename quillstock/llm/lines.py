@@ -72,17 +72,12 @@ def _keys(text: Column, edits: int) -> Column:
     return F.array_distinct(F.concat(*[of(low, min(edits, low // MIN_NEAR_CHARS), high) for low, high in ranges]))
 
 
-def _with_partner(rows: DataFrame, label: str) -> DataFrame:
-    """Rows whose ``key`` another row has too."""
-    rows = materialize(rows, label)
-    shared = rows.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1").select("key")
-    return rows.join(shared, "key")
-
-
 def _near(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
     """``LINE`` of lines that are a few edits away from an earlier one."""
-    keyed = distinct.where("keys is not null").select(*LINE, "first", F.explode("keys").alias("key"))
-    paired = materialize(_with_partner(keyed, "line-keys"), "line-pairs")
+    # Most keys are alone. Only keys and one hash cross the shuffles that rule those out; places follow for the rest.
+    keyed = distinct.where("keys is not null").select("line", F.explode("keys").alias("key"))
+    shared = materialize(keyed.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1").select("key"), "line-keys")
+    paired = materialize(keyed.join(shared, "key").join(distinct.select(*LINE, "first"), "line"), "line-pairs")
     # Fetch the texts of the lines that have a partner, by document.
     wanted = paired.select(*LINE, "first").distinct().groupBy("first.doc_id", "first.text_hash").agg(
         F.collect_list(F.struct(*LINE, "first")).alias("lines")
