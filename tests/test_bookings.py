@@ -74,3 +74,17 @@ def test_an_interrupted_run_is_completed(spark, desk, monkeypatch):
             book_orders(store, batch, catalog)
     assert _booked(book_orders(store, batch, catalog)) == EXPECTED
     assert store.read("ledger").count() == 5
+
+
+def test_decisions_book_each_accepted_line_once(spark, desk):
+    from quillstock.operators.admission import approve_restocks, fulfil_orders
+
+    store, catalog = desk
+    ledger = spark.createDataFrame(store.read("ledger").collect(), LEDGER)
+    booked = Store.create(spark, "test-decisions")
+    batch = _lines(spark, (1, "order", 8), (2, "order", 5), (3, "order", 2), (4, "restock", 50), (5, "restock", 1))
+    for _ in range(2):
+        assert {r.seq: r.status for r in fulfil_orders(batch, catalog, ledger, booked).collect()} == {1: "fulfilled", 2: "rejected", 3: "fulfilled"}
+        assert {r.seq: r.approved for r in approve_restocks(batch, catalog, ledger, booked).collect()} == {4: True, 5: False}
+        rows = booked.read("ledger").collect()
+        assert sorted((r.entry_id, r.units) for r in rows) == [("restock-4", 50), ("sale-1", 8), ("sale-3", 2)]

@@ -73,8 +73,47 @@ def test_negotiation_outcomes_by_hand(spark):
     assert (got[6]["outcome"], got[6]["rounds_used"], got[6]["final_company_message"]) == ("open", 0, None)
 
 
-def test_similar_quotes_ships_terms_in_chunks(spark, data_root, monkeypatch):
-    from quillstock.operators import quotes
+def test_similar_quotes_with_wild_cards_and_blank_terms(spark):
+    from quillstock.operators.quotes import similar_quotes
 
-    monkeypatch.setattr(quotes, "MAX_BROADCAST_TERMS", 2)
-    assert_same(requests.similar_quotes(spark, data_root), data_root, requests.SIMILAR_QUOTES_SQL)
+    # Invented quotes and requests for the test.
+    quotes = spark.createDataFrame(
+        [(1, 10.0, "Party plates"), (2, 20.0, "an open-day offer"), (3, 30.0, "x"), (4, 40.0, "a b")],
+        "request_id long, total_amount double, quote_explanation string",
+    )
+    events = ["part", "open_day", "%", None, "y%l", "A B", "é", "lates"]
+    reqs = spark.createDataFrame(
+        [(i, event, "é text" if i == 3 else "text") for i, event in enumerate(events, 1)], "request_id long, event string, request_text string"
+    )
+    found = {}
+    for r in similar_quotes(reqs, quotes).orderBy("request_id", "rank").collect():
+        found.setdefault(r.request_id, []).append(r.quote_request_id)
+    assert found == {1: [1], 2: [2], 3: [1, 2, 3], 4: [1, 2, 3], 5: [1], 6: [4], 7: [3], 8: [1]}
+
+
+def test_order_lines_from_texts(spark):
+    from quillstock.operators.requests import extract_order_lines
+
+    # Invented requests for the test.
+    texts = [
+        "I would like to order 1,023 packs of pens and pencils, ivory cards x15 and 7 boxes of cups for our party.\nIt must be 8.5\"\"x11, 30% recycled.",
+        "Please quote:\n\n- 12 reams of  Copier sheets \n* napkins x 3\n- 5 units of\n\nThank you.", "Hello.", "", "9" * 30 + " rolls of tape", "a, " * 20_000 + "b" * 50_000,
+    ]
+    rows = extract_order_lines(spark.createDataFrame(list(enumerate(texts)), "request_id long, request_text string")).collect()
+    assert [tuple(r)[:5] for r in sorted(rows, key=lambda r: (r.request_id, r.line_no or 0))] == [
+        (0, 1, 1023, "packs", "pens and pencils"), (0, 2, 15, None, "ivory cards"), (0, 3, 7, "boxes", "cups"),
+        (1, 1, 12, "reams", "Copier sheets"), (1, 2, 3, None, "napkins"), (1, 3, 5, "units", ""),
+        (2, None, None, None, None), (3, None, None, None, None), (4, 1, None, "rolls", "tape"), (5, None, None, None, None),
+    ]
+
+
+def test_decisions_are_predicted_better_than_by_the_most_common_one(spark, data_root_mid):
+    from quillstock.operators.conversations import decision_examples, decision_model
+
+    turns = spark.read.parquet(f"{data_root_mid}/haggle_turns.parquet")
+    known = {(r.conv_id, r.turn): r.decision for r in decision_examples(turns).collect()}
+    found = decision_model(turns).collect()
+    right = sum(known[r.conv_id, r.turn] == r.predicted for r in found) / len(found)
+    trained = [decision for (conv_id, _), decision in known.items() if conv_id % 5]
+    common = max(set(trained), key=trained.count)
+    assert right > sum(known[r.conv_id, r.turn] == common for r in found) / len(found)

@@ -71,3 +71,14 @@ def test_replies_fall_back_and_hide_internal_terms(spark, odd_root):
         if not p["ok"] or p["item_count"] == 0:
             assert r["reply"] == FALLBACK_REPLY
         assert not any(t in r["reply"].lower() for t in INTERNAL_TERMS)
+
+
+def test_text_after_an_object_makes_it_no_single_object(spark):
+    from pyspark.sql import functions as F
+
+    from quillstock.functions.json import is_single_object
+
+    # Made-up lines: some end an array that a reader may have put around them.
+    lines = {'{"a":1}': True, '{"a":1},0]': False, '{"items":[]},0] }': False, '{"a":1},"x"]': False, '{"a":1}{"b":2}': False, '{"a":': False, "": False, "3": False}
+    rows = spark.createDataFrame([(line,) for line in lines], "line string").select("line", is_single_object(F.col("line")).alias("ok")).collect()
+    assert {r.line: r.ok for r in rows} == lines
