@@ -144,13 +144,17 @@ def remove_repeated(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     """
     removed = repeated_lines(docs, edits).groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("_removed"))
     removed = removed.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    rows = docs.drop("n_lines", "n_removed").join(removed.hint("shuffle_hash"), same, "left")
-    rows = rows.withColumn("_lines", F.split("text", "\n", -1))
+    # Documents travel as one column, so that none of theirs can clash with those of the removed lines.
+    columns = docs.drop("n_lines", "n_removed").columns
+    same = F.col("doc.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("doc.text") == F.col("_hash"))
+    rows = docs.select(F.struct(*columns).alias("doc")).join(removed.hint("shuffle_hash"), same, "left")
+    rows = rows.withColumn("_lines", F.split("doc.text", "\n", -1))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_removed")
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n"))
-    counts = {"n_lines": F.coalesce(F.size("_lines"), F.lit(0)), "n_removed": F.coalesce(F.size("_removed"), F.lit(0))}
-    return rows.withColumns(counts | {"text": text}).select(*docs.drop("n_lines", "n_removed").columns, *counts)
+    text = F.when(F.col("_removed").isNull(), F.col("doc.text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n"))
+    return rows.select(
+        *[(text if c == "text" else F.col("doc")[c]).alias(c) for c in columns],
+        F.coalesce(F.size("_lines"), F.lit(0)).alias("n_lines"), F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"),
+    )
 
 
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:

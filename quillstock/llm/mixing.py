@@ -108,13 +108,15 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, max_copies: int = 3,
         .groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("text_hash").alias("_hash"))
         .agg(F.min("finish").alias("_finish"), F.max("copies").alias("_copies"), F.max(F.col("source_size") / F.col("target")).alias("_lap"))
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    # Documents travel as one column, so that none of theirs can clash with those of the plan.
+    same = F.col("doc.doc_id").eqNullSafe(F.col("_id")) & F.col("doc.source").eqNullSafe(F.col("_source"))
     finishes = F.expr("transform(sequence(0, _copies - 1), lap -> _finish + lap * _lap)")
     return (
-        docs.join(plan, same & (F.xxhash64("text") == F.col("_hash")))
+        docs.select(F.struct("*").alias("doc"))
+        .join(plan, same & (F.xxhash64("doc.text") == F.col("_hash")))
         .withColumn("_time", F.explode(finishes))
         .sort("_time", "_id")
-        .select(*[docs[c] for c in docs.columns])
+        .select("doc.*")
     )
 
 

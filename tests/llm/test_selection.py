@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from quillstock.llm import mixing, toxicity
+from quillstock.llm import lines, mixing, toxicity
 
 
 def test_targets_share_what_full_sources_leave(spark):
@@ -49,3 +49,16 @@ def test_held_out_documents_are_told_apart(spark):
     # Without labels of both kinds nothing can be told apart.
     assert {row.score for row in toxicity.score(frame, marks.where("toxic = 0")).collect()} == {0.0}
     assert toxicity.score(frame.limit(0), marks.limit(0)).count() == 0
+
+
+def test_no_column_clashes_with_those_of_the_operators(spark):
+    names = ["_id", "_source", "_hash", "_lines", "_removed", "_time", "_copies", "doc", "line", "size"]
+    line = "The same line stands in both of these documents."
+    rows = [(i, f"{line}\nnumber {i}", "a", *range(len(names))) for i in (1, 2)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    kept = lines.remove_repeated(docs)
+    assert kept.columns == [*docs.columns, "n_lines", "n_removed"]
+    assert {tuple(row) for row in kept.collect()} == {(*rows[0], 2, 0), (2, "number 2", "a", *range(len(names)), 2, 1)}
+    mixed = mixing.mix(docs)
+    assert mixed.columns == docs.columns
+    assert {tuple(row) for row in mixed.collect()} == set(rows)
