@@ -20,7 +20,7 @@ def test_long_negotiation_rounds_and_company_messages(spark):
         [(1, 10, "calm", "teacher", "party", "small"), (2, 11, None, "chef", "wedding", "large")],
         "conv_id long, request_id long, mood string, job string, event string, need_size string",
     )
-    ex = {r["turn"]: r for r in decision_examples(negotiations, turns).filter("conv_id = 1").collect()}
+    ex = {r["turn"]: r for r in decision_examples(turns.join(negotiations, "conv_id")).filter("conv_id = 1").collect()}
     customer_turns = [t for t in range(n_turns) if t % 2 == 1]
     # The first customer turn is the opening (round 0); every later one is an example.
     assert sorted(ex) == customer_turns[1:]
