@@ -1,31 +1,45 @@
-"""Remove lines that repeat an earlier line, exactly or but for a few characters.
-
-If two lines are a few edits apart and one is cut into one block more than that,
-some block is untouched, and so many edits before it as there are blocks: it
-stands in the other line at most so many places off. Both lines therefore give
-keys for pieces of each block at a few offsets, chosen so that their differences
-cover all such shifts. Lines that share a key are compared, first with the
-earliest of them, then those without a match with all earlier ones.
+"""Remove lines that repeat an earlier line, exactly or but for one word.
+
+Two lines are a word apart if one becomes the other by putting in, taking out
+or replacing a word. They then agree once that word is left out, so lines are
+joined on hashes of what remains without each of their words. Half of either
+line stays untouched by such an edit: only lines that share a half with another
+one get as far as that join.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillstock.session import materialize
 from quillstock.sources.tables import read_table
 
-MIN_NEAR_CHARS = 20
-"""Shorter lines count as repeated only if they are equal: one edit may change what they say.
-Longer ones may differ by one edit for each so many characters."""
-MAX_EDITS = 4
+MIN_NEAR_WORDS = 8
+"""Shorter lines count as repeated only if they are equal: one word may change what they say."""
+
+WORD_BORDER = r" |(?<=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\uA4CF\uF900-\uFAFF\x{20000}-\x{3FFFF}])(?!\z)"
+"""Words end at a space. In scripts without spaces every character is one."""
 
 PLACE = ["doc_id", "text_hash", "line_no"]
 LINE = ["line", "check"]
 """Two independent hashes that stand for a line's text."""
+HALVES = ["half_0", "half_1", "half_2", "half_3"]
+
+
+def _halves(words: Column) -> list[Column]:
+    """Keys of which any two lines that are a word apart share one.
+
+    Of the shorter line's words, either the first half or the rest stand in both
+    lines. Every line can be the shorter one or, with a word more, the longer.
+    """
+    keys = []
+    for shorter in (F.size(words), F.size(words) - 1):
+        half = F.floor(shorter / 2).cast("int")
+        rest = shorter - half
+        keys.append(F.xxhash64(F.lit(0), shorter, F.slice(words, 1, half)))
+        keys.append(F.xxhash64(F.lit(1), shorter, F.slice(words, F.size(words) - rest + 1, rest)))
+    return [F.when(F.size(words) >= MIN_NEAR_WORDS, key).alias(name) for key, name in zip(keys, HALVES, strict=True)]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -36,95 +50,91 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.trim(F.translate("line_text", "\t\r", "  ")) != "").select(*PLACE, *hashes, "line_text")
 
 
-def _offsets(shift: int) -> list[int]:
-    """Places from 0 to ``shift`` whose differences are all numbers up to it."""
-    step = max(1, math.ceil(math.sqrt(shift)))
-    return sorted({*range(min(step, shift + 1)), *range(shift, 0, -step)})
-
+def _combined(words: str, shift: int) -> Column:
+    """One hash of all words and their places, each moved up by ``shift``."""
+    hashes = F.transform(words, lambda word, i: F.xxhash64(i - shift, word))
+    return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, x: total.bitwiseXOR(x))
 
-def _allowed(length: Column, edits: int) -> Column:
-    """How many edits a line of this length may be from another one that isn't shorter."""
-    return F.least(F.lit(edits), F.floor(length / MIN_NEAR_CHARS).cast("int"))
 
-
-def _keys(text: Column, edits: int) -> Column:
-    """Keys of which any two lines within the allowed number of edits share one.
-
-    Blocks are as long as the shortest lines of a range of lengths permit. A line
-    that is barely in a range has the keys of the range below, too.
-    """
-    length = F.length(text)
-    lower = length - _allowed(length, edits)
-
-    def of(low: int, count: int, high: int | None) -> Column:
-        size = low // (count + 1)
-        keys = []
-        for block in range(count + 1):
-            offsets = _offsets(block)
-            pieces = [F.substring(text, block * size + offset + 1, size - offsets[-1]) for offset in offsets]
-            keys += [F.xxhash64(F.lit(low), F.lit(block), piece) for piece in pieces]
-        within = length >= low if high is None else (length >= low) & (lower < high)
-        return F.when(within, F.array(*keys)).otherwise(F.array().cast("array<bigint>"))
-
-    full = edits * MIN_NEAR_CHARS
-    lows = [*range(MIN_NEAR_CHARS, full, MIN_NEAR_CHARS), *(full << n for n in range(6))]
-    ranges = zip(lows, [*lows[1:], None], strict=True)
-    return F.array_distinct(F.concat(*[of(low, min(edits, low // MIN_NEAR_CHARS), high) for low, high in ranges]))
-
-
-def _near(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
-    """``LINE`` of lines that are a few edits away from an earlier one."""
-    # Most keys are alone. Only keys and one hash cross the shuffles that rule those out; places follow for the rest.
-    keyed = distinct.where("keys is not null").select("line", F.explode("keys").alias("key"))
-    shared = materialize(keyed.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1").select("key"), "line-keys")
-    paired = materialize(keyed.join(shared, "key").join(distinct.select(*LINE, "first"), "line"), "line-pairs")
-    # Fetch the texts of the lines that have a partner, by document.
-    wanted = paired.select(*LINE, "first").distinct().groupBy("first.doc_id", "first.text_hash").agg(
+def _texts(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``LINE, first, words`` of all lines that share a half with another one, and their hashes ``whole`` and ``moved``."""
+    keyed = distinct.where("half_0 is not null").select("line", F.explode(F.array(*HALVES)).alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1").select("key")
+    paired = keyed.join(shared, "key", "left_semi").select("line").distinct()
+    # Fetch the texts of these lines, by document.
+    wanted = distinct.select(*LINE, "first").join(paired, "line", "left_semi").groupBy("first.doc_id", "first.text_hash").agg(
         F.collect_list(F.struct(*LINE, "first")).alias("lines")
     ).toDF("_id", "_hash", "lines")
     found = docs.select("doc_id", "text").join(
         wanted.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
     )
     found = found.select(F.split("text", "\n", -1).alias("all"), F.explode("lines").alias("l"))
-    texts = found.select("l.*", F.get("all", F.col("l.first.line_no")).alias("line_text")).dropDuplicates(LINE)
-    texts = materialize(texts, "line-texts")
+    words = F.split(F.get("all", F.col("l.first.line_no")), WORD_BORDER, -1).alias("words")
+    texts = found.select("l.*", words).dropDuplicates(LINE)
+    return materialize(texts.select("*", _combined("words", 0).alias("whole"), _combined("words", 1).alias("moved")), "line-texts")
+
 
-    other = texts.select(F.col("line").alias("_line"), F.col("check").alias("_check"), F.col("line_text").alias("other_text"))
-    shorter = F.least(F.length("line_text"), F.length("other_text"))
+def _variants(texts: DataFrame) -> DataFrame:
+    """``line, size, place, rest``: what remains of each line without the word at each place, as a hash.
+
+    A text's hash combines those of its words and their places. Behind a word
+    that is left out all others move up by one, so running combinations of both
+    give every variant in one pass, however long the line.
+    """
+    rows = texts.select("line", "check", F.size("words").alias("size"), "moved", F.posexplode("words").alias("place", "word"))
+    rows = rows.withColumns({"here": F.xxhash64("place", "word"), "up": F.xxhash64(F.col("place") - 1, "word")}).drop("word")
+    so_far = Window.partitionBy(*LINE).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.bit_xor("here").over(so_far).bitwiseXOR(F.col("here"))
+    after = F.bit_xor("up").over(so_far).bitwiseXOR(F.col("moved"))
+    return rows.select("line", "size", "place", before.bitwiseXOR(after).alias("rest"))
+
+
+def _near(docs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """``LINE`` of lines that are a word away from an earlier one."""
+    texts = _texts(docs, distinct)
+    variants = materialize(_variants(texts), "line-variants")
+    # Lines that agree but for the word at one place are all a word apart: the earliest stands for all earlier ones.
+    same_place = ["size", "place", "rest"]
+    shared = variants.groupBy(*same_place).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    order = texts.select("line", F.struct("first", "line").alias("at"))
+    replaced = materialize(variants.join(shared, same_place).join(order, "line"), "line-replaced")
+    earliest = replaced.groupBy(*same_place).agg(F.min("at").alias("other"))
+    replaced = replaced.join(earliest, same_place).where(F.col("other") < F.col("at"))
+    # A line without one of its words is a shorter line.
+    shorter = texts.select(F.col("line").alias("_short"), (F.size("words") + 1).alias("size"), F.col("whole").alias("rest"))
+    removed = variants.join(shorter, ["size", "rest"]).select("line", F.col("_short"), "place")
+    pairs = replaced.select("line", F.col("other.line").alias("_other"), "place").unionByName(
+        removed.select("line", F.col("_short").alias("_other"), "place")
+    )
 
-    def close(pairs: DataFrame, label: str) -> DataFrame:
-        pairs = pairs.distinct().join(texts.select(*LINE, "line_text"), LINE).join(other, ["_line", "_check"])
-        distance = F.levenshtein("line_text", "other_text", edits)
-        return materialize(pairs.where(distance.between(0, _allowed(shorter, edits))).select(*LINE).distinct(), label)
+    def without(words: Column) -> Column:
+        return F.concat(F.slice(words, F.lit(1), F.col("place")), F.slice(words, F.col("place") + 2, F.size(words)))
 
-    earliest = paired.groupBy("key").agg(F.min(F.struct("first", *LINE)).alias("earliest"))
-    with_first = paired.join(earliest, "key").where(F.col("earliest.first") < F.col("first"))
-    found = close(with_first.select(*LINE, F.col("earliest.line").alias("_line"), F.col("earliest.check").alias("_check")), "line-near-first")
-    rest = with_first.join(found, LINE, "left_anti").select(*LINE, "first", "key", "earliest")
-    earlier = paired.select("key", F.col("first").alias("_first"), F.col("line").alias("_line"), F.col("check").alias("_check"))
-    rest = rest.join(earlier, "key").where((F.col("_first") < F.col("first")) & (F.col("_first") > F.col("earliest.first")))
-    return found.unionByName(close(rest.select(*LINE, "_line", "_check"), "line-near"))
+    mine = texts.select("line", F.struct("first", *LINE).alias("mine"), "words")
+    theirs = texts.select(F.col("line").alias("_other"), F.struct("first", *LINE).alias("theirs"), F.col("words").alias("other_words"))
+    same_size = F.size("words") == F.size("other_words")
+    close = without(F.col("words")) == F.when(same_size, without(F.col("other_words"))).otherwise(F.col("other_words"))
+    later = pairs.join(mine, "line").join(theirs, "_other").where(close).select(F.greatest("mine", "theirs").alias("later"))
+    return later.select("later.line", "later.check").distinct()
 
 
-def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """The places of all lines that repeat an earlier one: ``doc_id, text_hash, line_no, near``.
 
-    A line repeats another if they are equal or a few inserted, deleted or
-    replaced characters apart (``near``): one for every 20 characters of the
-    shorter line, and at most ``edits`` (1 to 20). Lines are in
-    order of ``doc_id``, null first, and of their number from 0; all are judged
-    on the input, not on what is left. Blank lines never count as repeated. A
-    null text has no lines. Rows that agree in id and text are one document.
+    A line repeats another if they are equal or one word apart (``near``), put in,
+    taken out or replaced, where the shorter has at least ``MIN_NEAR_WORDS``
+    words. Lines are in order of ``doc_id``, null first, and of their number from
+    0; all are judged on the input, not on what is left. Blank lines never count
+    as repeated. A null text has no lines. Rows that agree in id and text are one
+    document.
     """
-    if not 1 <= edits <= MIN_NEAR_CHARS:
-        raise ValueError(f"edits must be from 1 to {MIN_NEAR_CHARS}")
     lines = _lines(docs)
-    keys = F.when(F.length("line_text") >= MIN_NEAR_CHARS, _keys(F.col("line_text"), edits)).alias("keys")
-    distinct = lines.select(*LINE, F.struct(*PLACE).alias("place"), keys).groupBy(*LINE).agg(
-        F.min("place").alias("first"), F.max("place").alias("last"), F.first("keys").alias("keys")
+    cut = lines.select(*LINE, F.struct(*PLACE).alias("place"), F.split("line_text", WORD_BORDER, -1).alias("words"))
+    distinct = cut.select(*LINE, "place", *_halves(F.col("words"))).groupBy(*LINE).agg(
+        F.min("place").alias("first"), F.max("place").alias("last"), *[F.min(half).alias(half) for half in HALVES]
     )
     distinct = materialize(distinct, "lines")
-    near = _near(docs, distinct, edits).withColumn("near", F.lit(True))
+    near = _near(docs, distinct).withColumn("near", F.lit(True))
     repeated = distinct.join(near, LINE, "left").where("near or last != first")
     repeated = materialize(repeated.select(*LINE, "first", F.coalesce("near", F.lit(False)).alias("near")), "lines-repeated")
     return (
@@ -135,14 +145,14 @@ def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     )
 
 
-def remove_repeated(docs: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def remove_repeated(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines in ``text``, and with ``n_lines`` and ``n_removed``.
 
     All rows stay; a document of which every line is repeated has an empty text.
-    A null text stays null. Columns already called so are replaced. Lines up to
-    ``edits`` characters apart count as repeated, as in ``repeated_lines``.
+    A null text stays null. Columns already called so are replaced. Lines that are
+    one word apart count as repeated, as in ``repeated_lines``.
     """
-    removed = repeated_lines(docs, edits).groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("_removed"))
+    removed = repeated_lines(docs).groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("_removed"))
     removed = removed.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
     # Documents travel as one column, so that none of theirs can clash with those of the removed lines.
     columns = docs.drop("n_lines", "n_removed").columns

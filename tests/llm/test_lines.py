@@ -1,20 +1,23 @@
 import random
 
-import pytest
+from quillstock.llm.lines import MIN_NEAR_WORDS, remove_repeated
 
-from quillstock.llm.lines import MIN_NEAR_CHARS, remove_repeated
 
-
-def within(a: str, b: str, edits: int) -> bool:
-    """Whether so many edits make the lines equal."""
-    if abs(len(a) - len(b)) > edits:
+def word_apart(a: list[str], b: list[str]) -> bool:
+    """Whether putting in, taking out or replacing one word makes the lines equal."""
+    a, b = sorted((a, b), key=len)
+    if len(a) < MIN_NEAR_WORDS or len(b) - len(a) > 1:
         return False
-    at = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
-    a, b = a[at:], b[at:]
-    return a == b or edits > 0 and any(within(x, y, edits - 1) for x, y in ((a[1:], b), (a, b[1:]), (a[1:], b[1:])))
+    places = range(len(b))
+    return any((a[:i] + a[i + 1 :] if len(a) == len(b) else a) == b[:i] + b[i + 1 :] for i in places)
+
+
+def words_of(line: str) -> list[str]:
+    """Made-up lines are either words with spaces or Chinese characters without any."""
+    return line.split(" ") if line.isascii() else [*line]
 
 
-def expected(rows: list[tuple[int, str | None]], edits: int) -> dict[int, str | None]:
+def expected(rows: list[tuple[int, str | None]]) -> dict[int, str | None]:
     """Every line against every earlier one."""
     seen: list[str] = []
     out = {}
@@ -24,8 +27,7 @@ def expected(rows: list[tuple[int, str | None]], edits: int) -> dict[int, str |
             continue
         kept = []
         for line in text.split("\n"):
-            near = len(line) >= MIN_NEAR_CHARS
-            repeats = line.strip() and any(line == s or near and len(s) >= MIN_NEAR_CHARS and within(line, s, min(edits, len(line) // 20, len(s) // 20)) for s in seen)
+            repeats = line.strip() and any(line == s or word_apart(words_of(line), words_of(s)) for s in seen)
             if not repeats:
                 kept.append(line)
             if line.strip():
@@ -34,23 +36,31 @@ def expected(rows: list[tuple[int, str | None]], edits: int) -> dict[int, str |
     return out
 
 
-def edited(line: str, rng: random.Random, edits: int) -> str:
-    for _ in range(rng.choice([0, 1, 1, 1, 2, edits, edits + 1])):
-        i = rng.randrange(len(line))
-        line = line[:i] + rng.choice(["", "é", "a", line[i] * 2]) + line[i + 1 :]
-    return line
+def edited(words: list[str], rng: random.Random, new: list[str]) -> list[str]:
+    words = [*words]
+    for _ in range(rng.choice([0, 1, 1, 1, 2, 2, 3])):
+        i = rng.randrange(len(words))
+        words[i : i + 1] = rng.choice([[], [rng.choice(new)], [words[i], rng.choice(new)], [words[i]] * 2])
+    return words
 
 
-@pytest.mark.parametrize("edits", [1, 4])
-def test_matches_comparison_of_all_pairs(spark, edits):
-    # Made-up lines over few letters, so that many differ in a few characters.
+def test_matches_comparison_of_all_pairs(spark):
+    # Made-up lines over few words, so that many differ in a few of them.
     rng = random.Random(5)
-    base = ["".join(rng.choices("ab é", k=rng.randint(18, 45 * edits))) + "z" for _ in range(25)]
-    rows = [(i, "\n".join(edited(rng.choice(base), rng, edits) for _ in range(rng.randint(1, 6)))) for i in range(120)]
+    letters, signs = ["a", "b", "cd", ""], [*"天地人"]
+    base = [(rng.choices(new, k=rng.randint(6, 16)), new, joint) for new, joint in ((letters, " "), (signs, "")) for _ in range(20)]
+
+    def line() -> str:
+        words, new, joint = rng.choice(base)
+        return joint.join(edited(words, rng, new))
+
+    rows = [(i, "\n".join(line() for _ in range(rng.randint(1, 6)))) for i in range(120)]
     rows += [(1000, None), (1001, ""), (1002, "\n\n"), (1003, "short"), (1004, "short\nshorn\n\tshort")]
-    rows += [(1005, "x" * 30000 + "y"), (1006, "x" * 30000 + "z"), (1007, "x" * 30000 + "zz")]
-    found = remove_repeated(spark.createDataFrame(rows, "doc_id long, text string"), edits)
-    assert {row.doc_id: row.text for row in found.collect()} == expected(rows, edits)
+    long = [str(i) for i in range(20000)]
+    rows += [(1005, " ".join(long)), (1006, " ".join([*long[:9000], "new", *long[9000:]])), (1007, " ".join(reversed(long)))]
+    found = remove_repeated(spark.createDataFrame(rows, "doc_id long, text string").repartition(7))
+    wanted = expected(rows[:-3]) | {1005: rows[-3][1], 1006: "", 1007: rows[-1][1]}
+    assert {row.doc_id: row.text for row in found.collect()} == wanted
 
 
 def test_odd_rows(spark):
