@@ -27,6 +27,11 @@ LINE = ["line", "check"]
 HALVES = ["half_0", "half_1", "half_2", "half_3"]
 
 
+def _words(line: Column) -> Column:
+    """The words of a line; plain ASCII needs no search for scripts without spaces."""
+    return F.when(F.octet_length(line) == F.length(line), F.split(line, " ", -1)).otherwise(F.split(line, WORD_BORDER, -1))
+
+
 def _halves(words: Column) -> list[Column]:
     """Keys of which any two lines that are a word apart share one.
 
@@ -35,7 +40,7 @@ def _halves(words: Column) -> list[Column]:
     """
     keys = []
     for shorter in (F.size(words), F.size(words) - 1):
-        half = F.floor(shorter / 2).cast("int")
+        half = F.shiftright(shorter, 1)
         rest = shorter - half
         keys.append(F.xxhash64(F.lit(0), shorter, F.slice(words, 1, half)))
         keys.append(F.xxhash64(F.lit(1), shorter, F.slice(words, F.size(words) - rest + 1, rest)))
@@ -47,7 +52,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     text_hash = F.xxhash64("text").alias("text_hash")
     lines = docs.select("doc_id", text_hash, F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line_text"))
     hashes = [F.xxhash64("line_text").alias("line"), F.xxhash64(F.lit(1), "line_text").alias("check")]
-    return lines.where(F.trim(F.translate("line_text", "\t\r", "  ")) != "").select(*PLACE, *hashes, "line_text")
+    return lines.where(F.btrim("line_text", F.lit(" \t\r")) != "").select(*PLACE, *hashes, "line_text")
 
 
 def _combined(words: str, shift: int) -> Column:
@@ -69,7 +74,7 @@ def _texts(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         wanted.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
     )
     found = found.select(F.split("text", "\n", -1).alias("all"), F.explode("lines").alias("l"))
-    words = F.split(F.get("all", F.col("l.first.line_no")), WORD_BORDER, -1).alias("words")
+    words = _words(F.get("all", F.col("l.first.line_no"))).alias("words")
     texts = found.select("l.*", words).dropDuplicates(LINE)
     return materialize(texts.select("*", _combined("words", 0).alias("whole"), _combined("words", 1).alias("moved")), "line-texts")
 
@@ -129,7 +134,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     document.
     """
     lines = _lines(docs)
-    cut = lines.select(*LINE, F.struct(*PLACE).alias("place"), F.split("line_text", WORD_BORDER, -1).alias("words"))
+    cut = lines.select(*LINE, F.struct(*PLACE).alias("place"), _words(F.col("line_text")).alias("words"))
     distinct = cut.select(*LINE, "place", *_halves(F.col("words"))).groupBy(*LINE).agg(
         F.min("place").alias("first"), F.max("place").alias("last"), *[F.min(half).alias(half) for half in HALVES]
     )
