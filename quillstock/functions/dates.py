@@ -47,6 +47,11 @@ def lead_days(quantity: Column | str) -> Column:
     return F.when(q > 0, expr).cast("int")
 
 
+def lead_days_of(quantity: int) -> int:
+    """``lead_days`` of one positive number."""
+    return next((days for upper, days in LEAD_TIME_BANDS if quantity <= upper), LEAD_TIME_ABOVE)
+
+
 def delivery_date(as_of: Column | str, quantity: Column | str) -> Column:
     """``as_of`` plus the lead time of ``quantity``; null when either is unusable."""
     d = F.col(as_of) if isinstance(as_of, str) else as_of

@@ -109,6 +109,49 @@ FROM r GROUP BY session_id, agent, run
 """
 
 
+RESTOCK_BEFORE_SALE_SQL = f"""
+WITH {RESOLVED_CTE.replace("order_lines", "season_lines")},
+o AS (SELECT p.*, coalesce(l.current_stock, 0) AS held,
+             sum(quantity) OVER (PARTITION BY item_name_m ORDER BY as_of_date, seq) AS needed
+      FROM priced3 p LEFT JOIN stock_levels l ON l.item_name = p.item_name_m WHERE kind = 'order' AND as_of_date IS NOT NULL),
+b AS (SELECT *, greatest(needed, held) - greatest(needed - quantity, held) AS missing FROM o),
+d AS (SELECT as_of_date AS day, count(*) AS lines, count(*) FILTER (WHERE missing > 0) AS restocked, sum(missing * unit_price) AS purchases,
+             sum(subtotal - discount) AS revenue, sum(discount) AS discount, sum(subtotal) AS subtotal FROM b GROUP BY 1),
+v AS (SELECT coalesce(sum(current_stock * unit_price), 0) AS value FROM stock_levels)
+SELECT day, lines, restocked, CAST(purchases AS DECIMAL(28,2)) AS purchases, CAST(revenue AS DECIMAL(28,2)) AS revenue,
+       CAST(discount AS DECIMAL(28,2)) AS discount,
+       CAST(50000 - value + sum(revenue - purchases) OVER (ORDER BY day) AS DECIMAL(28,2)) AS closing_cash,
+       CAST(value + sum(purchases - subtotal) OVER (ORDER BY day) AS DECIMAL(28,2)) AS stock_value
+FROM d, v
+"""
+
+# Open orders arrive in 1 to 7 days: a1 to a7 before a day's order, b1 to b7 after it.
+RESTOCK_SIMULATION_SQL = f"""
+WITH RECURSIVE {_movements("ledger_entries")},
+span AS (SELECT min(d) AS s, max(d) AS e FROM mv),
+wanted AS (SELECT item_name, d, CAST(sum(units) AS BIGINT) AS u FROM mv WHERE t = 'sales' AND units > 0 GROUP BY 1, 2),
+sim AS (
+  SELECT item_name, current_stock::BIGINT AS target, min_stock_level::BIGINT AS least_stock, s - 1 AS day, current_stock::BIGINT AS stock,
+         0::BIGINT AS a1, 0::BIGINT AS a2, 0::BIGINT AS a3, 0::BIGINT AS a4, 0::BIGINT AS a5, 0::BIGINT AS a6, 0::BIGINT AS a7,
+         0::BIGINT AS served, 0::BIGINT AS lost, 0::BIGINT AS short_days, 0::BIGINT AS orders, 0::BIGINT AS ordered
+  FROM stock_levels, span
+  UNION ALL
+  SELECT item_name, target, least_stock, day, stock - least(stock, u), b1, a3, a4, b4, a6, a7, b7,
+         served + least(stock, u), lost + u - least(stock, u), short_days + (u > stock)::BIGINT, orders + (q > 0)::BIGINT, ordered + q
+  FROM (
+    SELECT x.* EXCLUDE (stock), stock + CASE WHEN q <= 10 THEN q ELSE 0 END AS stock, coalesce(w.u, 0) AS u,
+           a2 + CASE WHEN q > 10 AND q <= 100 THEN q ELSE 0 END AS b1, a5 + CASE WHEN q > 100 AND q <= 1000 THEN q ELSE 0 END AS b4,
+           CASE WHEN q > 1000 THEN q ELSE 0 END AS b7
+    FROM (SELECT * EXCLUDE (day, stock), day + 1 AS day, stock + a1 AS stock,
+                 CASE WHEN stock + a1 + a2 + a3 + a4 + a5 + a6 + a7 <= least_stock
+                      THEN greatest(target - (stock + a1 + a2 + a3 + a4 + a5 + a6 + a7), 0) ELSE 0 END AS q
+          FROM sim WHERE day < (SELECT e FROM span)) x
+    LEFT JOIN wanted w ON w.item_name = x.item_name AND w.d = x.day))
+SELECT item_name, served, lost, short_days, orders, ordered, CAST(ordered * unit_price AS DECIMAL(28,2)) AS cost, stock AS closing
+FROM sim JOIN stock_levels USING (item_name) WHERE day = (SELECT e FROM span)
+"""
+
+
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
@@ -151,3 +194,13 @@ def agent_runs(spark: SparkSession, root: str) -> DataFrame:
 def audit_order_claims(spark: SparkSession, root: str) -> DataFrame:
     """What customers were told was sold, against the ledger."""
     return claims.audit_order_claims(_t(spark, root, "model_outputs"), _t(spark, root, "ledger_entries"))
+
+
+def restock_before_sale(spark: SparkSession, root: str) -> DataFrame:
+    """What buying missing stock just before every peak-season sale would cost and earn, day by day."""
+    return stock_reports.restock_before_sale(_t(spark, root, "season_lines"), _t(spark, root, "catalog_items"), _t(spark, root, "stock_levels"))
+
+
+def restock_simulation(spark: SparkSession, root: str) -> DataFrame:
+    """What each stocked item would have served, lost and ordered under a standing restock rule."""
+    return stock_reports.restock_simulation(_t(spark, root, "ledger_entries"), _t(spark, root, "stock_levels"))

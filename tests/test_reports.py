@@ -5,6 +5,7 @@ from tests.compare import assert_same
 
 NAMES = [
     "stock_turnover", "restock_suggestions", "restated_balances", "cost_of_goods", "backorder_plan", "quote_conversion", "agent_runs",
+    "restock_before_sale", "restock_simulation",
 ]
 
 
