@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quillstock.operators import conversations as C
+from quillstock.operators import deals
+from quillstock.sources.store import Store
 from quillstock.sources.tables import read_table
 
 _TURNS = "(SELECT DISTINCT ON (conv_id, turn) * FROM negotiation_turns)"
@@ -49,3 +51,9 @@ def persona_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def decision_model(spark: SparkSession, root: str) -> DataFrame:
     """Held-out decision predictions."""
     return C.decision_model(_t(spark, root, "haggle_turns"))
+
+
+def close_deals(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines sold by accepted negotiations, at the agreed discount; the sales are booked in a new store."""
+    names = ["negotiations", "negotiation_turns", "order_lines", "catalog_items", "ledger_entries"]
+    return deals.close_deals(*[_t(spark, root, name) for name in names], Store.create(spark, "deals"))
