@@ -17,6 +17,8 @@ All stages run once per distinct normalised description, never per line.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,80 +36,128 @@ def _tokens(text_col: str, stop_tokens) -> F.Column:
     return F.array_except(F.array_distinct(split_ws(F.col(text_col))), F.array(*[F.lit(t) for t in stop_tokens]))
 
 
-def _names_in_text(texts: DataFrame, cat: DataFrame) -> DataFrame:
-    """(t, item_pos) for every catalog name occurring inside t.
+# Names and texts are compared in full only where this many first characters agree.
+HEAD = 8
+
+
+def _pieces(texts: DataFrame, column: str, needles: DataFrame, head_lengths: F.Column) -> DataFrame:
+    """``texts`` with each ``piece`` of ``column`` that starts like one of ``needles`` (needle) and is as long.
 
-    An equi-join on the texts' substrings, cut only at lengths that names have.
+    ``head_lengths`` lists the lengths, up to ``HEAD``, that the starts of needles may have.
     """
-    names = cat.filter(F.col("ln") != "")
-    lengths = names.agg(F.collect_set(F.length("ln"))).scalar()
-    pieces = (
-        texts.select("t", lengths.alias("lengths"))
-        .select("t", F.explode("lengths").alias("n"))
-        .filter(F.col("n") <= F.length("t"))
-        .select("t", "n", F.explode(F.sequence(F.lit(1), F.length("t") - F.col("n") + 1)).alias("i"))
-        .select("t", F.substring("t", F.col("i"), F.col("n")).alias("piece"))
+    heads = needles.groupBy(F.substring("needle", 1, HEAD).alias("head")).agg(
+        F.collect_set(F.length("needle")).alias("lengths")
     )
-    return pieces.join(names, pieces["piece"] == names["ln"]).select("t", "item_pos")
+    starts = (
+        texts.select("*", F.explode(head_lengths).alias("n"))
+        .filter(F.col("n") <= F.length(column))
+        .select("*", F.explode(F.sequence(F.lit(1), F.length(column) - F.col("n") + 1)).alias("i"))
+        .select(*texts.columns, "i", F.substring(column, F.col("i"), F.col("n")).alias("head"))
+    )
+    # The starts are many times as many as their texts, which no estimate of their size shows: never broadcast them.
+    return (
+        starts.join(heads.hint("shuffle_hash"), "head")
+        .select(*texts.columns, "i", F.explode("lengths").alias("n"))
+        .filter(F.col("i") + F.col("n") - 1 <= F.length(column))
+        .select(*texts.columns, F.substring(column, F.col("i"), F.col("n")).alias("piece"))
+    )
+
+
+def _names_in_text(texts: DataFrame, cat: DataFrame) -> DataFrame:
+    """(t, item_pos) for every catalog name occurring inside t: an equi-join on pieces of the texts."""
+    names = cat.filter(F.col("ln") != "").select("item_pos", F.col("ln").alias("needle"))
+    lengths = names.agg(F.collect_set(F.least(F.length("needle"), F.lit(HEAD)))).scalar()
+    pieces = _pieces(texts, "t", names, lengths)
+    return pieces.join(names, pieces["piece"] == names["needle"]).select("t", "item_pos")
 
 
 def _text_in_names(texts: DataFrame, cat: DataFrame) -> DataFrame:
-    """(t, item_pos) where t is a substring of a catalog name: an equi-join on the names' substrings."""
-    n = F.length("ln")
-    subs = (
-        cat.select("item_pos", "ln", F.explode(F.sequence(F.lit(1), n)).alias("i"))
-        .select("item_pos", "ln", "i", F.explode(F.sequence(F.col("i"), F.length("ln"))).alias("j"))
-        .select("item_pos", F.expr("substring(ln, i, j - i + 1)").alias("sub"))
-        .groupBy("sub")
-        .agg(F.min("item_pos").alias("item_pos"))
-    )
-    return texts.join(subs, texts["t"] == subs["sub"]).select("t", "item_pos")
+    """(t, item_pos) where t is a substring of a catalog name: an equi-join on pieces of the names."""
+    lengths = F.sequence(F.lit(1), F.lit(HEAD))
+    pieces = _pieces(cat.select("item_pos", "ln"), "ln", texts.select(F.col("t").alias("needle")), lengths)
+    firsts = pieces.groupBy("piece").agg(F.min("item_pos").alias("item_pos"))
+    return texts.join(firsts, texts["t"] == firsts["piece"]).select("t", "item_pos")
 
 
-def match_texts(texts: DataFrame, catalog: DataFrame, stop_tokens=GENERIC_TOKENS) -> DataFrame:
-    """For distinct normalised texts ``t``: the matched ``item_name`` and ``match_stage``."""
-    cat = _catalog(catalog)
-    d = texts.select("t").filter(F.col("t").isNotNull() & (F.col("t") != "")).distinct()
+# Texts and names with more known tokens than this are compared pair by pair.
+SET_TOKENS = 10
 
-    exact = d.join(cat, d["t"] == cat["ln"]).groupBy("t").agg(F.min("item_pos").alias("exact_pos"))
 
-    tok = d.select("t", _tokens("t", stop_tokens).alias("toks")).filter(F.size("toks") > 0)
-    contains = (
-        _text_in_names(tok.select("t"), cat)
-        .unionByName(_names_in_text(tok.select("t"), cat))
+def _token_sets(tokens: str) -> F.Column:
+    """Every non-empty set of a sorted array's tokens, each token followed by a space."""
+    sets = F.aggregate(
+        tokens,
+        F.array(F.lit("")),
+        lambda found, tok: F.concat(found, F.transform(found, lambda s: F.concat(s, tok, F.lit(" ")))),
+    )
+    return F.filter(sets, lambda s: s != "")
+
+
+def _most_shared(tokens: DataFrame, cat: DataFrame, stop_tokens) -> DataFrame:
+    """(t, item_pos): the name that shares the most tokens with t (t, toks), if no other shares as many.
+
+    Common words stand in a large part of all names, so pairs of texts and names
+    that share a word grow with the product of both. Instead, names are counted
+    by each set of their tokens, and texts look up their own sets. The largest
+    sets found belong to the best names, each of which has exactly one of them.
+    """
+    names = cat.select("item_pos", F.array_sort(_tokens("ln", stop_tokens)).alias("toks"))
+    words = names.select("item_pos", F.size("toks").alias("size"), F.explode("toks").alias("tok"))
+    texts = (
+        tokens.select("t", F.explode("toks").alias("tok"))
+        .join(words.select("tok").distinct(), "tok")
         .groupBy("t")
-        .agg(F.min("item_pos").alias("contains_pos"))
+        .agg(F.array_sort(F.collect_list("tok")).alias("toks"))
     )
+    few = F.size("toks") <= SET_TOKENS
 
-    name_toks = cat.select("item_pos", F.explode(_tokens("ln", stop_tokens)).alias("tok"))
-    shared = (
-        tok.select("t", F.explode("toks").alias("tok"))
-        .join(name_toks, "tok")
-        .groupBy("t", "item_pos")
-        .agg(F.count(F.lit(1)).alias("n"))
+    names_by_set = (
+        names.filter(few)
+        .select("item_pos", F.explode(_token_sets("toks")).alias("set"))
+        .groupBy("set")
+        .agg(F.count(F.lit(1)).alias("names"), F.min("item_pos").alias("item_pos"))
     )
-    w = Window.partitionBy("t")
-    best = (
-        shared.withColumn("top", F.max("n").over(w))
-        .filter(F.col("n") == F.col("top"))
-        .withColumn("ties", F.count(F.lit(1)).over(w))
-        .filter((F.col("ties") == 1) & (F.col("n") > 0))
-        .select("t", F.col("item_pos").alias("token_pos"))
+    by_set = (
+        texts.filter(few)
+        .select("t", F.explode(_token_sets("toks")).alias("set"))
+        .join(names_by_set, "set")
+        .select("t", (F.size(F.split("set", " ")) - 1).cast("bigint").alias("n"), "names", "item_pos")
     )
 
-    staged = (
-        d.join(exact, "t", "left")
-        .join(contains, "t", "left")
-        .join(best, "t", "left")
-        .select(
-            "t",
-            F.coalesce("exact_pos", "contains_pos", "token_pos").alias("item_pos"),
-            F.when(F.col("exact_pos").isNotNull(), "exact")
-            .when(F.col("contains_pos").isNotNull(), "contains")
-            .when(F.col("token_pos").isNotNull(), "tokens")
-            .alias("match_stage"),
-        )
-        .filter(F.col("item_pos").isNotNull())
+    def one_by_one(some_texts: DataFrame, some_words: DataFrame) -> DataFrame:
+        pairs = some_texts.select("t", F.explode("toks").alias("tok")).join(some_words, "tok")
+        shared = pairs.groupBy("t", "item_pos").agg(F.count(F.lit(1)).alias("n"))
+        return shared.select("t", "n", F.lit(1).cast("bigint").alias("names"), "item_pos")
+
+    found = (
+        by_set.unionByName(one_by_one(texts.filter(~few), words))
+        .unionByName(one_by_one(texts.filter(few), words.filter(F.col("size") > SET_TOKENS)))
+        .groupBy("t", "n")
+        .agg(F.sum("names").alias("names"), F.min("item_pos").alias("item_pos"))
+    )
+    best = found.groupBy("t").agg(F.max_by("names", "n").alias("names"), F.max_by("item_pos", "n").alias("item_pos"))
+    return best.filter(F.col("names") == 1).select("t", "item_pos")
+
+
+def match_texts(texts: DataFrame, catalog: DataFrame, stop_tokens=GENERIC_TOKENS) -> DataFrame:
+    """For distinct normalised texts ``t``: the matched ``item_name`` and ``match_stage``."""
+    cat = _catalog(catalog)
+    d = texts.select("t").filter(F.col("t").isNotNull() & (F.col("t") != "")).distinct()
+
+    tok = d.select("t", _tokens("t", stop_tokens).alias("toks")).filter(F.size("toks") > 0)
+    found = {
+        "exact": d.join(cat, d["t"] == cat["ln"]).select("t", "item_pos"),
+        "contains": _text_in_names(tok.select("t"), cat).unionByName(_names_in_text(tok.select("t"), cat)),
+        "tokens": _most_shared(tok, cat, stop_tokens),
+    }
+    candidates = reduce(DataFrame.unionByName, [c.withColumn("stage", F.lit(stage)) for stage, c in found.items()])
+    firsts = candidates.groupBy("t").agg(
+        *[F.min(F.when(F.col("stage") == stage, F.col("item_pos"))).alias(stage) for stage in found]
+    )
+    staged = firsts.select(
+        "t",
+        F.coalesce(*found).alias("item_pos"),
+        F.coalesce(*[F.when(F.col(stage).isNotNull(), stage) for stage in found]).alias("match_stage"),
     )
     return staged.join(cat.select("item_pos", "item_name"), "item_pos").select("t", "item_name", "match_stage")
 
