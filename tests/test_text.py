@@ -82,3 +82,11 @@ def test_text_after_an_object_makes_it_no_single_object(spark):
     lines = {'{"a":1}': True, '{"a":1},0]': False, '{"items":[]},0] }': False, '{"a":1},"x"]': False, '{"a":1}{"b":2}': False, '{"a":': False, "": False, "3": False}
     rows = spark.createDataFrame([(line,) for line in lines], "line string").select("line", is_single_object(F.col("line")).alias("ok")).collect()
     assert {r.line: r.ok for r in rows} == lines
+
+
+def test_trimming_takes_white_space_of_every_kind_from_both_ends(spark):
+    from quillstock.functions.text import strip_unicode
+
+    texts = {"a b": "a b", " a": "a", "a\n": "a", "　a  b \n": "a  b", "a ": "a", " ": "", "": "", "😀 x ": "😀 x", None: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_unicode("t").alias("s")).collect()
+    assert {r.t: r.s for r in rows} == texts
