@@ -82,6 +82,8 @@ def _text_in_names(texts: DataFrame, cat: DataFrame) -> DataFrame:
 
 # Texts and names with more known tokens than this are compared pair by pair.
 SET_TOKENS = 10
+# Texts whose sets of tokens one task looks up.
+TASK_TEXTS = 20_000
 
 
 def _token_sets(tokens: str) -> F.Column:
@@ -101,12 +103,17 @@ def _most_shared(tokens: DataFrame, cat: DataFrame, stop_tokens) -> DataFrame:
     that share a word grow with the product of both. Instead, names are counted
     by each set of their tokens, and texts look up their own sets. The largest
     sets found belong to the best names, each of which has exactly one of them.
+
+    Texts are dealt to tasks by their number: a text is short but has up to
+    1,023 sets, so tasks of a certain size in bytes could get far too many.
     """
+    tasks = 1 + tokens.count() // TASK_TEXTS
     names = cat.select("item_pos", F.array_sort(_tokens("ln", stop_tokens)).alias("toks"))
     words = names.select("item_pos", F.size("toks").alias("size"), F.explode("toks").alias("tok"))
     texts = (
         tokens.select("t", F.explode("toks").alias("tok"))
         .join(words.select("tok").distinct(), "tok")
+        .repartition(tasks, "t")
         .groupBy("t")
         .agg(F.array_sort(F.collect_list("tok")).alias("toks"))
     )
@@ -118,6 +125,8 @@ def _most_shared(tokens: DataFrame, cat: DataFrame, stop_tokens) -> DataFrame:
         .groupBy("set")
         .agg(F.count(F.lit(1)).alias("names"), F.min("item_pos").alias("item_pos"))
     )
+    # Names have many times as many sets, which no estimate shows: once stored, their size tells whether to broadcast them.
+    names_by_set = materialize(names_by_set, "name-sets")
     by_set = (
         texts.filter(few)
         .select("t", F.explode(_token_sets("toks")).alias("set"))
@@ -133,6 +142,7 @@ def _most_shared(tokens: DataFrame, cat: DataFrame, stop_tokens) -> DataFrame:
     found = (
         by_set.unionByName(one_by_one(texts.filter(~few), words))
         .unionByName(one_by_one(texts.filter(few), words.filter(F.col("size") > SET_TOKENS)))
+        .repartition(tasks, "t")
         .groupBy("t", "n")
         .agg(F.sum("names").alias("names"), F.min("item_pos").alias("item_pos"))
     )

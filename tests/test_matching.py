@@ -50,3 +50,16 @@ def test_a_word_in_every_name_forms_no_pairs(spark):
     matches = _match(spark, [f"no. {i} card" for i in range(n)], names)
     assert len(matches.collect()) == n
     assert _most_rows(matches._jdf.queryExecution().executedPlan()) < n * n / 10
+
+
+def test_texts_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from quillstock.operators import matching
+
+    monkeypatch.setattr(matching, "TASK_TEXTS", 5)
+    names = spark.createDataFrame([(i, f"card no{i}") for i in range(40)], "item_pos long, ln string")
+    texts = spark.createDataFrame([(f"no{i} large card", ["card", "large", f"no{i}"]) for i in range(40)], "t string, toks array<string>")
+    found = matching._most_shared(texts, names, matching.GENERIC_TOKENS).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.t: r.item_pos for r in found} == {f"no{i} large card": i for i in range(40)}
+    assert len({r.task for r in found}) > 3
