@@ -82,7 +82,7 @@ def _text_in_names(texts: DataFrame, cat: DataFrame) -> DataFrame:
 
 # Texts and names with more known tokens than this are compared pair by pair.
 SET_TOKENS = 10
-# Texts whose sets of tokens one task looks up.
+# Texts, or names, whose sets of tokens one task forms.
 TASK_TEXTS = 20_000
 
 
@@ -104,8 +104,8 @@ def _most_shared(tokens: DataFrame, cat: DataFrame, stop_tokens) -> DataFrame:
     by each set of their tokens, and texts look up their own sets. The largest
     sets found belong to the best names, each of which has exactly one of them.
 
-    Texts are dealt to tasks by their number: a text is short but has up to
-    1,023 sets, so tasks of a certain size in bytes could get far too many.
+    Texts and names are dealt to tasks by their number: each is short but has
+    up to 1,023 sets, so tasks of a certain size in bytes could get far too many.
     """
     tasks = 1 + tokens.count() // TASK_TEXTS
     names = cat.select("item_pos", F.array_sort(_tokens("ln", stop_tokens)).alias("toks"))
@@ -121,16 +121,16 @@ def _most_shared(tokens: DataFrame, cat: DataFrame, stop_tokens) -> DataFrame:
 
     names_by_set = (
         names.filter(few)
+        .repartition(1 + cat.count() // TASK_TEXTS, "item_pos")
         .select("item_pos", F.explode(_token_sets("toks")).alias("set"))
         .groupBy("set")
         .agg(F.count(F.lit(1)).alias("names"), F.min("item_pos").alias("item_pos"))
     )
-    # Names have many times as many sets, which no estimate shows: once stored, their size tells whether to broadcast them.
-    names_by_set = materialize(names_by_set, "name-sets")
+    # The sets are many times as many as their texts and names, which no estimate of their size shows: never broadcast them.
     by_set = (
         texts.filter(few)
         .select("t", F.explode(_token_sets("toks")).alias("set"))
-        .join(names_by_set, "set")
+        .join(names_by_set.hint("merge"), "set")
         .select("t", (F.size(F.split("set", " ")) - 1).cast("bigint").alias("n"), "names", "item_pos")
     )
 

@@ -63,3 +63,17 @@ def test_texts_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
     found = matching._most_shared(texts, names, matching.GENERIC_TOKENS).withColumn("task", F.spark_partition_id()).collect()
     assert {r.t: r.item_pos for r in found} == {f"no{i} large card": i for i in range(40)}
     assert len({r.task for r in found}) > 3
+
+
+def test_sets_of_words_are_never_broadcast(spark):
+    from quillstock.operators import matching
+
+    # Few texts, whose estimated size is small, with 1,023 sets of words each.
+    words = [f"w{i}" for i in range(SET_TOKENS)]
+    names = spark.createDataFrame([(i, " ".join(words[i:])) for i in range(SET_TOKENS)], "item_pos long, ln string")
+    texts = spark.createDataFrame([(" ".join(words), words)], "t string, toks array<string>")
+    found = matching._most_shared(texts, names, matching.GENERIC_TOKENS)
+    assert [r.item_pos for r in found.collect()] == [0]
+    joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [set#" in line]
+    assert joins
+    assert not [line for line in joins if "BroadcastHashJoin" in line]
